@@ -196,4 +196,5 @@ def with_global_rank(df: DataFrame, order_col: str, tiebreak: str, out: str = "r
     )
     ranked = base.join(offsets, [order_col, "_b"])
     w = Window.partitionBy(order_col, "_b").orderBy(tiebreak)
-    return ranked.withColumn(out, (F.col("_off") + F.row_number().over(w)).cast("long")).drop("_b", "_off")
+    ranked = ranked.withColumn(out, (F.col("_off") + F.row_number().over(w)).cast("long"))
+    return ranked.select(*df.columns, out)
