@@ -5,15 +5,14 @@ one buffer in a single task, and ``Window.orderBy`` without a partition sends
 every row to one task. Both break at a billion customers. The operators here
 reach the same exact answers with bounded per-task work:
 
-* **Radix select** (``exact_quantiles``). Each value maps to monotone integer
-  keys: a coarse key (sign and binary exponent, at most 4,096 values) and a
-  fine key (the exponent plus the next 16 bits of the mantissa). A histogram
-  of the coarse key over all rows (map-side combined, at most 4,096 rows per
-  group) locates the bucket holding each wanted rank; a second histogram over
-  the rows of that bucket only (at most 65,536 rows) narrows it to 2^-16 of
-  its width; the last pass counts the distinct values inside that slice. The
-  sort then covers a handful of values, and ties of a hot value collapse into
-  one row.
+* **Radix select** (``exact_quantiles``). Each value maps to a monotone
+  integer key made of its sign, binary exponent and top 16 mantissa bits. A
+  histogram of that key (map-side combined; at most 65,536 buckets per power
+  of two the data spans, whatever the row count) locates the bucket holding
+  each wanted rank; a second pass counts the distinct values inside the
+  chosen buckets only, each a slice 2^-16 of its value wide. Ties of a hot
+  value collapse into one row, and no task sees more than a histogram or a
+  slice.
 * **Global rank** (``with_global_rank``). Rows are bucketed by the order key
   and a monotone bucket of the unique tiebreak; bucket sizes give offsets
   through two bounded windows, and ``row_number`` runs inside each bucket, so
@@ -122,12 +121,10 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
         .withColumn("_base", F.lit(0).cast("long"))
     )
 
-    # coarse buckets over all values, fine buckets inside the chosen ones, then the values
-    t1 = _locate(vals, targets, by, None, "_k1")
-    data2 = vals.join(F.broadcast(t1.select(*by, "_k1").distinct()), by + ["_k1"], "left_semi")
-    t2 = _locate(data2, t1, by, "_k1", "_k2")
-    data3 = vals.join(F.broadcast(t2.select(*by, "_k2").distinct()), by + ["_k2"], "left_semi")
-    t3 = _locate(data3, t2, by, "_k2", "_v")
+    # fine buckets over all values, then the distinct values inside the chosen buckets
+    t1 = _locate(vals, targets, by, None, "_k2")
+    chosen = F.broadcast(t1.select(*by, "_k2").distinct())
+    t2 = _locate(vals.join(chosen, by + ["_k2"], "left_semi"), t1, by, "_k2", "_v")
 
     aggs = [F.coalesce(F.max("n"), F.lit(0).cast("long")).alias("n")]
     for i, name in enumerate(names):
@@ -136,7 +133,7 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
         w = F.max(F.when(F.col("_t") == i, F.col("_w")))
         aggs.append(F.when(w == 0, lo).otherwise(lo + (hi - lo) * w).alias(name))
     # without groups this is a global aggregate, so it returns one row even when empty
-    return t3.groupBy(*by).agg(*aggs)
+    return t2.groupBy(*by).agg(*aggs)
 
 
 def quantile_bin(value: Column, edges: Sequence[Column]) -> Column:

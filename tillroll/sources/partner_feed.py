@@ -113,20 +113,28 @@ def with_parse_result(text: DataFrame) -> DataFrame:
     )
 
 
-def typed_lines(text: DataFrame) -> DataFrame:
-    """Rows whose fields all parse, typed like the direct line feed (no received_at)."""
-    parsed = with_parse_result(text).where(F.col("failed_field").isNull())
-    return parsed.select(
+def typed_from_parsed(parsed: DataFrame) -> DataFrame:
+    """The typed rows of a ``with_parse_result`` output."""
+    return parsed.where(F.col("failed_field").isNull()).select(
         "source_file", "line_no", "invoice_no", "stock_code", "description",
         F.col("_quantity").alias("quantity"), F.col("_invoice_ts").alias("invoice_ts"),
         F.col("_unit_price").alias("unit_price"), F.col("_customer_id").alias("customer_id"), "country",
     )
 
 
+def quarantine_from_parsed(parsed: DataFrame) -> DataFrame:
+    """The quarantined rows of a ``with_parse_result`` output."""
+    return parsed.where(F.col("failed_field").isNotNull()).select("source_file", "line_no", "failed_field", "raw_value")
+
+
+def typed_lines(text: DataFrame) -> DataFrame:
+    """Rows whose fields all parse, typed like the direct line feed (no received_at)."""
+    return typed_from_parsed(with_parse_result(text))
+
+
 def quarantine(text: DataFrame) -> DataFrame:
     """Rows with a failing field: source_file, line_no, the first failing field and its raw text."""
-    parsed = with_parse_result(text).where(F.col("failed_field").isNotNull())
-    return parsed.select("source_file", "line_no", "failed_field", "raw_value")
+    return quarantine_from_parsed(with_parse_result(text))
 
 
 @dataclass
