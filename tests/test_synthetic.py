@@ -1,0 +1,37 @@
+"""The mock-line generator: fixed distributions, independent of partitioning."""
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from tillroll.operators import cleaning
+from tillroll.sources.synthetic import MOCK_CUSTOMERS, generate_transactions, timestamp_series
+
+
+def test_rows_do_not_depend_on_partitioning(spark):
+    a = generate_transactions(spark, rows=3000, num_partitions=1)
+    b = generate_transactions(spark, rows=3000, num_partitions=7)
+    assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_distributions(spark):
+    df = generate_transactions(spark, rows=10_500)
+    s = df.agg(
+        F.min("quantity"), F.max("quantity"), F.min("unit_price"), F.max("unit_price"),
+        F.min("invoice_ts"), F.max("invoice_ts"), F.count_if(F.col("customer_id").isNull()),
+        F.count_if(F.col("quantity") <= 0), F.countDistinct("customer_id"), F.min("invoice_no"), F.max("invoice_no"),
+    ).first()
+    assert (s[0], s[1]) == (-5, 19)
+    assert 1.0 <= s[2] and s[3] < 50.0
+    assert (s[4], s[5]) == (dt.datetime(2024, 1, 1), dt.datetime(2024, 12, 31))
+    assert 800 < s[6] < 1300  # about one row in ten has no customer
+    assert 2200 < s[7] < 2850  # 6 of 25 quantities are not positive
+    assert s[8] == len(MOCK_CUSTOMERS)
+    assert "536000" <= s[9] and s[10] <= "536999"
+    # about 7,182 rows survive lenient cleaning on average
+    assert 6800 < cleaning.clean_lenient(df).count() < 7600
+
+
+def test_timestamp_series_is_evenly_spaced(spark):
+    ts = [r["ts"] for r in timestamp_series(spark, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1, 0, 0, 10), 6).orderBy("id").collect()]
+    assert ts == [dt.datetime(2024, 1, 1, 0, 0, 2 * i) for i in range(6)]

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import plus_days, whole_days
 from tillroll.operators import cleaning
-from tillroll.session import scratch_path
+from tillroll.session import materialize, scratch_path
 from tillroll.sources.tables import read_invoice_lines
 
 log = logging.getLogger(__name__)
@@ -126,7 +126,7 @@ def churn_model_backtest(spark: SparkSession, tables_dir: str, model_path: str |
     under the shared checkpoint folder) for later scoring.
     """
     lines = _strict_lines(spark, tables_dir)
-    data = training_set(lines).checkpoint(eager=True)
+    data = materialize(training_set(lines))
     is_test = (F.col("customer_id") % 5) == 0
     train, test = data.where(~is_test), data.where(is_test)
     model = pipeline().fit(train)

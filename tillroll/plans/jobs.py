@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import shift_calendar
 from tillroll.operators import cleaning, labels, rfm
 from tillroll.operators.joins import attach_by_key
+from tillroll.session import materialize
 from tillroll.sources import csv_io
 from tillroll.sources.tables import LINE_COLUMNS, read_invoice_lines
 
@@ -48,7 +49,8 @@ def value_customers(clean: DataFrame) -> DataFrame:
 def value_job(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Lenient value job: (customers, labelled lines)."""
     clean = cleaning.clean_lenient(raw)
-    cust = value_customers(clean)
+    # the labelled customers feed both outputs: compute them once
+    cust = materialize(value_customers(clean))
     lines = attach_by_key(
         clean, cust.select("customer_id", "segment", "is_churned", "lines"), "customer_id", "lines"
     )
@@ -76,8 +78,9 @@ def scoring_customers(clean: DataFrame, duplicates: str = "raise") -> DataFrame:
 def scoring_job(raw: DataFrame, duplicates: str = "raise") -> tuple[DataFrame, DataFrame]:
     """Strict scoring job: (customers, labelled lines)."""
     clean = shifted_strict_lines(raw)
-    cust = scoring_customers(clean, duplicates)
-    # value_tier carries the edge check, so the line output fails with the customer output
+    # the scored customers feed both outputs: compute them once (this also
+    # fails here, before any output, when quintile edges repeat)
+    cust = materialize(scoring_customers(clean, duplicates))
     lines = attach_by_key(
         clean, cust.select("customer_id", "value_tier", "status", "lines"), "customer_id", "lines"
     )
@@ -96,12 +99,6 @@ class JobReport:
 def _run(spark: SparkSession, raw: DataFrame, customers: DataFrame, lines: DataFrame, strict: bool,
          out_dir: str, headers: dict[str, str]) -> JobReport:
     counts = cleaning.cleaning_counts(raw).first()
-    # the customer table feeds both exports; a reliable checkpoint in the
-    # shared folder cuts its lineage so the line export does not recompute it
-    from tillroll.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
-    customers = customers.checkpoint(eager=True)
     cust_path = f"{out_dir.rstrip('/')}/customers"
     lines_path = f"{out_dir.rstrip('/')}/lines"
     csv_io.export_customers(customers, cust_path, headers)

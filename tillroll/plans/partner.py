@@ -58,8 +58,9 @@ def channel_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scoring_job_feed_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The strict scoring job over the partner channel's typed lines."""
-    cust, _ = jobs.scoring_job(partner_lines(spark, tables_dir))
-    return cust
+    return jobs.scoring_customers(jobs.shifted_strict_lines(partner_lines(spark, tables_dir))).select(
+        *jobs.SCORING_CUSTOMER_COLUMNS
+    )
 
 
 def run_partner_scoring_job(spark: SparkSession, tables_dir: str, out_dir: str) -> partner_feed.IngestReport:

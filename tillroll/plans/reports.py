@@ -23,6 +23,7 @@ from tillroll.operators import approx, cleaning, history, kpis, labels, profile,
 from tillroll.operators.joins import attach_by_key
 from tillroll.operators.quantiles import with_global_rank
 from tillroll.plans import jobs
+from tillroll.session import materialize
 from tillroll.sources.tables import LINE_COLUMNS, read_invoice_lines, read_stock_catalog
 
 SALES_COLUMNS = LINE_COLUMNS + ["sales"]
@@ -145,8 +146,7 @@ def high_value_churn_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def value_job_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer output of the lenient value job."""
-    cust, _ = jobs.value_job(_raw(spark, tables_dir))
-    return cust
+    return jobs.value_customers(_lenient(spark, tables_dir)).select(*jobs.VALUE_CUSTOMER_COLUMNS)
 
 
 def value_job_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,8 +157,7 @@ def value_job_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scoring_job_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer output of the strict scoring job."""
-    cust, _ = jobs.scoring_job(_raw(spark, tables_dir))
-    return cust
+    return jobs.scoring_customers(_dashboard_lines(spark, tables_dir)).select(*jobs.SCORING_CUSTOMER_COLUMNS)
 
 
 def scoring_job_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,7 +252,7 @@ def tier_status_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_sales_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _dashboard_lines(spark, tables_dir)
-    cust = jobs.labelled_customers(lines)
+    cust = materialize(jobs.labelled_customers(lines))
     labelled = attach_by_key(lines, cust.select("customer_id", "value_tier", "status", "lines"), "customer_id", "lines")
     return kpis.monthly_sales_by_label(labelled)
 

@@ -53,3 +53,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tillroll-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once as a reliable checkpoint in the shared folder and cut its lineage.
+
+    Used for intermediate tables read by several later steps (a labelled
+    customer table joined back to its lines), so they are computed once and
+    survive the loss of the executors that computed them.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -1,0 +1,68 @@
+"""Deterministic dirty invoice lines for demos and load tests.
+
+The original analysis started from seeded mock data: uniform invoice numbers,
+quantities from -5 to 19 (so about a quarter are returns or errors),
+uniform prices in [1, 50), evenly spaced sale times over 2024, one product,
+and customers drawn uniformly from a short list plus "missing". This module
+generates the same distributions as a distributed source: every value is a
+function of (seed, column, row id) through ``md5``, so the rows do not depend
+on partitioning or on the number of executors, and any row can be recomputed
+alone.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from typing import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Customer ids of the original mock data; a missing id is drawn as often as each of them.
+MOCK_CUSTOMERS = (17850, 14688, 15311, 13047, 18074, 12583, 19000, 19001, 19002)
+MOCK_STOCK_CODE = "85123A"
+
+
+def uniform(seed: int, column: str, row: Column) -> Column:
+    """A uniform double in [0, 1) from the first 32 bits of md5(seed:column:row)."""
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(column), row.cast("string")))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") / F.lit(float(1 << 32))
+
+
+def timestamp_series(spark: SparkSession, start: dt.datetime, end: dt.datetime, periods: int,
+                     num_partitions: int | None = None) -> DataFrame:
+    """``periods`` evenly spaced TIMESTAMP_NTZ values from ``start`` to ``end``, both included."""
+    span_us = int((end - start).total_seconds() * 1_000_000)
+    ids = spark.range(0, periods, numPartitions=num_partitions) if num_partitions else spark.range(periods)
+    step = F.lit(span_us).cast("decimal(38,0)") * F.col("id") / F.lit(max(periods - 1, 1))
+    seconds = (F.floor(step) / F.lit(1_000_000)).cast("decimal(18,6)")
+    start_lit = F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    return ids.select(F.col("id"), (start_lit + F.make_dt_interval(secs=seconds)).alias("ts"))
+
+
+def generate_transactions(spark: SparkSession, rows: int = 10_500, seed: int = 42,
+                          customers: Sequence[int] = MOCK_CUSTOMERS,
+                          start: dt.datetime = dt.datetime(2024, 1, 1),
+                          end: dt.datetime = dt.datetime(2024, 12, 31),
+                          num_partitions: int | None = None) -> DataFrame:
+    """Dirty invoice lines in the line table's schema (description and country are null)."""
+    base = timestamp_series(spark, start, end, rows, num_partitions)
+    row = F.col("id")
+    n_choices = len(customers) + 1
+    pick = F.floor(uniform(seed, "customer", row) * F.lit(n_choices)).cast("int")
+    customer = F.when(pick == 0, F.lit(None).cast("long")).otherwise(
+        F.element_at(F.array(*[F.lit(int(c)) for c in customers]), pick).cast("long")
+    )
+    return base.select(
+        (F.lit(536000) + F.floor(uniform(seed, "invoice", row) * F.lit(1000))).cast("string").alias("invoice_no"),
+        F.lit(MOCK_STOCK_CODE).alias("stock_code"),
+        F.lit(None).cast("string").alias("description"),
+        (F.lit(-5) + F.floor(uniform(seed, "quantity", row) * F.lit(25))).cast("long").alias("quantity"),
+        F.col("ts").alias("invoice_ts"),
+        (F.lit(1.0) + uniform(seed, "price", row) * F.lit(49.0)).alias("unit_price"),
+        customer.alias("customer_id"),
+        F.lit(None).cast("string").alias("country"),
+        F.timestamp_micros(
+            ((F.col("ts") - F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")).cast("decimal(20,6)") * F.lit(1_000_000)).cast("long")
+        ).alias("received_at"),
+    )
