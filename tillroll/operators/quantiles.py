@@ -35,27 +35,29 @@ MANTISSA_BITS = 16
 _EXP_OFFSET = 1100  # keeps the coarse key of every non-zero double positive in magnitude
 
 
-def _exponent(a: Column) -> Column:
-    """floor(log2(a)) for a > 0, corrected so 2^e <= a < 2^(e+1) exactly."""
-    e = F.floor(F.log2(a))
-    e = F.when(F.pow(F.lit(2.0), e) > a, e - 1).when(F.pow(F.lit(2.0), e + 1) <= a, e + 1).otherwise(e)
-    return e.cast("long")
+def _radix_sql(v: str) -> tuple[str, str]:
+    """SQL for the coarse key (sign, exponent) and fine key (plus 16 mantissa bits) of ``v``.
+
+    The exponent is floor(log2(|v|)) corrected so 2^e <= |v| < 2^(e+1)
+    exactly; dividing by 2^e is exact, so the mantissa bits are too. Both
+    keys are monotone in v, with 0 between the negatives and the positives.
+    """
+    a = f"abs({v})"
+    e0 = f"floor(log2({a}))"
+    e = f"(CASE WHEN pow(2D, {e0}) > {a} THEN {e0} - 1 WHEN pow(2D, {e0} + 1) <= {a} THEN {e0} + 1 ELSE {e0} END)"
+    mag1 = f"({e} + {_EXP_OFFSET})"
+    mant = f"floor(({a} / pow(2D, {e}) - 1D) * {float(1 << MANTISSA_BITS)})"
+    mag2 = f"({mag1} * {1 << MANTISSA_BITS} + {mant})"
+    sign = f"(CASE WHEN {v} > 0 THEN 1 ELSE -1 END)"
+    k1 = f"CAST(CASE WHEN {v} = 0 THEN 0 ELSE {sign} * {mag1} END AS BIGINT)"
+    k2 = f"CAST(CASE WHEN {v} = 0 THEN 0 ELSE {sign} * {mag2} END AS BIGINT)"
+    return k1, k2
 
 
 def _with_radix_keys(df: DataFrame, v: str) -> DataFrame:
     """Add ``_k1`` (sign and exponent) and ``_k2`` (plus 16 mantissa bits), both monotone in v."""
-    a = F.abs(F.col(v))
-    df = df.withColumn("_e", F.when(F.col(v) != 0, _exponent(a)))
-    mag1 = F.col("_e") + F.lit(_EXP_OFFSET)
-    frac = a / F.pow(F.lit(2.0), F.col("_e"))  # exact: division by a power of two
-    mant = F.floor((frac - F.lit(1.0)) * F.lit(float(1 << MANTISSA_BITS))).cast("long")
-    mag2 = mag1 * F.lit(1 << MANTISSA_BITS) + mant
-    sign = F.when(F.col(v) > 0, F.lit(1)).otherwise(F.lit(-1))
-    return (
-        df.withColumn("_k1", F.when(F.col(v) == 0, F.lit(0)).otherwise(sign * mag1).cast("long"))
-        .withColumn("_k2", F.when(F.col(v) == 0, F.lit(0)).otherwise(sign * mag2).cast("long"))
-        .drop("_e")
-    )
+    k1, k2 = _radix_sql(f"`{v}`")
+    return df.withColumns({"_k1": F.expr(k1), "_k2": F.expr(k2)})
 
 
 def _fraction(q: float | Fraction) -> Fraction:
@@ -105,18 +107,18 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     counts = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
 
     # the floor and ceiling ranks of every wanted position, with the weight of the ceiling
-    rank_rows = []
+    structs = []
     for i, f in enumerate(fracs):
         num, den = f.numerator, f.denominator
-        lo = F.expr(f"(n - 1) * {num} div {den}")
-        rem = F.expr(f"((n - 1) * {num}) % {den}")
-        hi = F.when(rem > 0, lo + 1).otherwise(lo)
-        w = rem.cast("double") / F.lit(float(den))
-        rank_rows.append(F.struct(F.lit(i).alias("_t"), F.lit(0).alias("_side"), lo.alias("_rank"), w.alias("_w")))
-        rank_rows.append(F.struct(F.lit(i).alias("_t"), F.lit(1).alias("_side"), hi.alias("_rank"), w.alias("_w")))
+        lo = f"((n - 1) * {num} div {den})"
+        rem = f"(((n - 1) * {num}) % {den})"
+        w = f"(CAST({rem} AS DOUBLE) / {float(den)})"
+        hi = f"(CASE WHEN {rem} > 0 THEN {lo} + 1 ELSE {lo} END)"
+        structs.append(f"named_struct('_t', {i}, '_side', 0, '_rank', {lo}, '_w', {w})")
+        structs.append(f"named_struct('_t', {i}, '_side', 1, '_rank', {hi}, '_w', {w})")
     targets = (
         counts.where(F.col("n") > 0)
-        .select(*by, "n", F.explode(F.array(*rank_rows)).alias("_r"))
+        .select(*by, "n", F.expr(f"explode(array({', '.join(structs)}))").alias("_r"))
         .select(*by, "n", "_r._t", "_r._side", "_r._rank", "_r._w")
         .withColumn("_base", F.lit(0).cast("long"))
     )
@@ -126,12 +128,12 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     chosen = F.broadcast(t1.select(*by, "_k2").distinct())
     t2 = _locate(vals.join(chosen, by + ["_k2"], "left_semi"), t1, by, "_k2", "_v")
 
-    aggs = [F.coalesce(F.max("n"), F.lit(0).cast("long")).alias("n")]
+    aggs = [F.expr("coalesce(max(n), 0L)").alias("n")]
     for i, name in enumerate(names):
-        lo = F.max(F.when((F.col("_t") == i) & (F.col("_side") == 0), F.col("_v")))
-        hi = F.max(F.when((F.col("_t") == i) & (F.col("_side") == 1), F.col("_v")))
-        w = F.max(F.when(F.col("_t") == i, F.col("_w")))
-        aggs.append(F.when(w == 0, lo).otherwise(lo + (hi - lo) * w).alias(name))
+        lo = f"max(CASE WHEN _t = {i} AND _side = 0 THEN _v END)"
+        hi = f"max(CASE WHEN _t = {i} AND _side = 1 THEN _v END)"
+        w = f"max(CASE WHEN _t = {i} THEN _w END)"
+        aggs.append(F.expr(f"CASE WHEN {w} = 0 THEN {lo} ELSE {lo} + ({hi} - {lo}) * {w} END").alias(name))
     # without groups this is a global aggregate, so it returns one row even when empty
     return t2.groupBy(*by).agg(*aggs)
 

@@ -57,19 +57,23 @@ def snapshot_date(lines: DataFrame) -> DataFrame:
     return lines.agg(plus_days(F.max("invoice_ts"), 1).alias("snapshot"))
 
 
-def rfm(lines: DataFrame) -> DataFrame:
-    """customer_id, recency, frequency, monetary, plus last_ts and lines for later steps.
+def with_recency(cust: DataFrame) -> DataFrame:
+    """Add recency to a ``customer_totals`` table and keep the RFM columns.
 
     recency is the whole number of 24-hour periods from the customer's latest
     purchase to the snapshot, so at least 1.
     """
-    cust = customer_totals(lines)
     snap = snapshot_of(cust)
     return cust.withColumn("recency", whole_days(snap, F.col("last_ts"))).select(
         "customer_id", "recency", "frequency", "monetary", "last_ts", "first_ts", "lines"
     )
 
 
+def rfm(lines: DataFrame) -> DataFrame:
+    """customer_id, recency, frequency, monetary, plus last_ts, first_ts and lines for later steps."""
+    return with_recency(customer_totals(lines))
+
+
 def churned(recency: str | Column = "recency", days: int = CHURN_DAYS) -> Column:
     """Recency strictly above ``days`` is churn; recency equal to it is still active."""
     r = F.col(recency) if isinstance(recency, str) else recency

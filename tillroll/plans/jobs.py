@@ -37,9 +37,19 @@ SCORING_CUSTOMER_COLUMNS = [
 ]
 
 
+def customer_facts(clean: DataFrame) -> DataFrame:
+    """RFM per customer from clean lines, with the per-customer totals computed once.
+
+    The snapshot, the quantile edges, the rank and the labels all read the
+    customer totals; writing them once as a reliable checkpoint means the
+    line table is scanned and shuffled once, not once per consumer.
+    """
+    return rfm.with_recency(materialize(rfm.customer_totals(clean)))
+
+
 def value_customers(clean: DataFrame) -> DataFrame:
     """Customer table of the value job from lenient clean lines (keeps ``lines`` for joins)."""
-    cust = rfm.rfm(clean)
+    cust = customer_facts(clean)
     cust = rfm.with_lifetime_value(cust)
     cust = rfm.with_avg_order_value(cust)
     cust = rfm.with_churn_flag(cust)
@@ -64,13 +74,13 @@ def shifted_strict_lines(raw: DataFrame) -> DataFrame:
 
 def labelled_customers(clean: DataFrame) -> DataFrame:
     """RFM with value tier and status, without scores: never fails on tied edges."""
-    cust = rfm.rfm(clean)
+    cust = customer_facts(clean)
     return rfm.with_status(labels.with_value_tier(cust))
 
 
 def scoring_customers(clean: DataFrame, duplicates: str = "raise") -> DataFrame:
     """Customer table of the scoring job from shifted strict lines (keeps last_ts and lines)."""
-    cust = rfm.rfm(clean)
+    cust = customer_facts(clean)
     cust = labels.with_scores(cust, duplicates=duplicates)
     return rfm.with_status(cust)
 

@@ -50,11 +50,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "invoice_lines")
+    """The typed line feed, read with its declared schema (no footer inference)."""
+    return spark.read.schema(INVOICE_LINES_SCHEMA).parquet(table_path(tables_dir, "invoice_lines"))
 
 
 def read_feed_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "invoice_feed_text")
+    """The partner export as text, read with its declared schema."""
+    return spark.read.schema(FEED_TEXT_SCHEMA).parquet(table_path(tables_dir, "invoice_feed_text"))
 
 
 def read_stock_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
