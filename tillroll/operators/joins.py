@@ -49,3 +49,16 @@ def attach_by_key(facts: DataFrame, dims: DataFrame, key: str, weight: str,
     )
     joined = salted_facts.join(salted_dims, [key, "_salt"], how)
     return joined.select(*fact_cols, *dim_cols)
+
+
+def attach_segment(tx: DataFrame, cust: DataFrame) -> DataFrame:
+    """Value job: add each clean line's customer segment and churn flag; the row count is unchanged.
+
+    ``cust`` needs customer_id, segment, is_churned and lines (its line count).
+    """
+    return attach_by_key(tx, cust.select("customer_id", "segment", "is_churned", "lines"), "customer_id", "lines")
+
+
+def attach_status(tx: DataFrame, cust: DataFrame) -> DataFrame:
+    """Scoring job: add each clean line's customer value tier and status; the row count is unchanged."""
+    return attach_by_key(tx, cust.select("customer_id", "value_tier", "status", "lines"), "customer_id", "lines")

@@ -156,6 +156,15 @@ def monthly_sales_by_label(labelled_lines: DataFrame) -> DataFrame:
     )
 
 
+def sales_for_segment(labelled_lines: DataFrame, column: str, label: str) -> DataFrame:
+    """The monthly sales trend of the lines whose customer carries ``label`` in ``column``.
+
+    ``labelled_lines`` come from the value job (segment, is_churned) or the
+    scoring job (value_tier, status).
+    """
+    return monthly_sales(labelled_lines.where(F.col(column) == F.lit(label)))
+
+
 def high_value_top_products(lines: DataFrame, tiers: DataFrame, k: int = 10) -> DataFrame:
     """The k products with most revenue among high-value customers' lines.
 

@@ -107,3 +107,18 @@ def with_scores(cust: DataFrame, duplicates: str = "raise", tier: bool = True) -
             value_tier = F.when(bad_r | bad_m, F.raise_error(F.lit("repeated quintile edges"))).otherwise(value_tier)
         out = out.withColumn("value_tier", value_tier)
     return out.drop("_edges")
+
+
+def recency_score(cust: DataFrame) -> DataFrame:
+    """r_score only: reversed recency quintile, the most recent get 5."""
+    return with_scores(cust, tier=False).drop("f_score", "m_score")
+
+
+def frequency_score(cust: DataFrame) -> DataFrame:
+    """f_score only: quintile of the rank by (frequency, customer_id)."""
+    return with_scores(cust, duplicates="keep", tier=False).drop("r_score", "m_score")
+
+
+def monetary_score(cust: DataFrame) -> DataFrame:
+    """m_score only: monetary quintile, the biggest spenders get 5."""
+    return with_scores(cust, tier=False).drop("r_score", "f_score")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import shift_calendar
 from tillroll.operators import cleaning, labels, rfm
-from tillroll.operators.joins import attach_by_key
+from tillroll.operators.joins import attach_segment, attach_status
 from tillroll.session import materialize
 from tillroll.sources import csv_io
 from tillroll.sources.tables import LINE_COLUMNS, read_invoice_lines
@@ -61,9 +61,7 @@ def value_job(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     clean = cleaning.clean_lenient(raw)
     # the labelled customers feed both outputs: compute them once
     cust = materialize(value_customers(clean))
-    lines = attach_by_key(
-        clean, cust.select("customer_id", "segment", "is_churned", "lines"), "customer_id", "lines"
-    )
+    lines = attach_segment(clean, cust)
     return cust.select(*VALUE_CUSTOMER_COLUMNS), lines
 
 
@@ -91,9 +89,7 @@ def scoring_job(raw: DataFrame, duplicates: str = "raise") -> tuple[DataFrame, D
     # the scored customers feed both outputs: compute them once (this also
     # fails here, before any output, when quintile edges repeat)
     cust = materialize(scoring_customers(clean, duplicates))
-    lines = attach_by_key(
-        clean, cust.select("customer_id", "value_tier", "status", "lines"), "customer_id", "lines"
-    )
+    lines = attach_status(clean, cust)
     return cust.select(*SCORING_CUSTOMER_COLUMNS), lines
 
 

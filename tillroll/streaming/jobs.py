@@ -26,7 +26,7 @@ from tillroll.session import scratch_path
 from tillroll.sources import partner_feed
 from tillroll.sources.tables import FEED_TEXT_SCHEMA, INVOICE_LINES_SCHEMA, LINE_COLUMNS, read_feed_text, read_invoice_lines
 from tillroll.streaming.replay import land_in_arrival_order, read_landing
-from tillroll.streaming.sinks import BatchPartitionedTable, VersionedTable
+from tillroll.streaming.sinks import BatchPartitionedTable, UpdateLog, VersionedTable
 
 AVAILABLE_NOW = {"availableNow": True}
 REPLAY_CHUNK_DAYS = 30
@@ -45,52 +45,61 @@ def lenient_lines(stream: DataFrame) -> DataFrame:
 
 
 def daily_sales(lines: DataFrame) -> DataFrame:
-    """Running totals per sale date; late lines update their day whenever they arrive.
-
-    Streaming rejects ``count(DISTINCT)``, so orders come from the size of a
-    per-day set of invoice numbers kept in state (bounded by a day's invoices).
-    """
+    """Running sales and lines per sale date; late lines update their day whenever they arrive."""
     return lines.groupBy(F.to_date("invoice_ts").alias("day")).agg(
-        F.sum("sales").alias("sales"),
-        F.size(F.collect_set("invoice_no")).cast("long").alias("orders"),
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("sales").alias("sales"), F.count(F.lit(1)).alias("lines")
     )
 
 
-def arrival_kpis(lines: DataFrame) -> DataFrame:
-    """Sales, orders, lines and order value per UTC hour of arrival, final once the hour has passed."""
+def daily_orders(lines: DataFrame) -> DataFrame:
+    """Distinct invoices per sale date: a streaming dedup of (day, invoice) and a count per day.
+
+    Streaming has no ``count(DISTINCT)``; a per-day set of invoice numbers
+    would put a whole day's invoices in one state row. Deduplicating the
+    pairs keeps one small state row per pair, spread over tasks.
+    """
+    pairs = lines.select(F.to_date("invoice_ts").alias("day"), "invoice_no").dropDuplicates(["day", "invoice_no"])
+    return pairs.groupBy("day").agg(F.count(F.lit(1)).alias("orders"))
+
+
+def _hourly(lines: DataFrame, time_col: str) -> tuple[DataFrame, DataFrame]:
+    """Per one-hour window of ``time_col`` (watermarked upstream): (sales and lines, distinct invoices)."""
+    w = F.window(time_col, "1 hour").alias("w")
+    totals = lines.groupBy(w).agg(F.sum("sales").alias("sales"), F.count(F.lit(1)).alias("lines"))
+    pairs = lines.select(F.window(time_col, "1 hour").alias("w"), "invoice_no")
+    # one state row per (hour, invoice), dropped once the watermark passes
+    pairs = pairs.dropDuplicatesWithinWatermark(["w", "invoice_no"])
+    orders = pairs.groupBy("w").agg(F.count(F.lit(1)).alias("orders"))
+    return totals, orders
+
+
+def arrival_kpis(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per UTC hour of arrival: (sales and lines, orders); each hour is final once it has passed."""
+    totals, orders = _hourly(lines.withWatermark("received_at", "0 seconds"), "received_at")
     return (
-        lines.withWatermark("received_at", "0 seconds")
-        .groupBy(F.window("received_at", "1 hour").alias("w"))
-        .agg(
-            F.sum("sales").alias("sales"),
-            F.size(F.collect_set("invoice_no")).cast("long").alias("orders"),
-            F.count(F.lit(1)).alias("lines"),
-        )
-        .select(
-            F.col("w.start").alias("window_start"), "sales", "orders", "lines",
-            (F.col("sales") / F.col("orders")).alias("avg_order_value"),
-        )
+        totals.select(F.col("w.start").alias("window_start"), "sales", "lines"),
+        orders.select(F.col("w.start").alias("window_start"), "orders"),
+    )
+
+
+def _kpi_rows(totals: DataFrame, orders: DataFrame) -> DataFrame:
+    return totals.join(orders, "window_start").select(
+        "window_start", "sales", "orders", "lines", (F.col("sales") / F.col("orders")).alias("avg_order_value")
     )
 
 
-def sale_hour_sales(lines: DataFrame, lateness: str = "2 hours") -> DataFrame:
-    """Sales per hour of sale time; lines later than ``lateness`` behind the newest sale are dropped.
+def sale_hour_sales(lines: DataFrame, lateness: str = "2 hours") -> tuple[DataFrame, DataFrame]:
+    """Per hour of sale time: (sales and lines, orders); lines later than ``lateness`` behind the newest sale are dropped.
 
     Sale times are wall-clock values with no zone; they are read as UTC to
     give the watermark an instant, independent of the session zone.
     """
     event = F.timestamp_micros(ntz_epoch_micros("invoice_ts"))
+    timed = lines.withColumn("sale_time", event).withWatermark("sale_time", lateness)
+    totals, orders = _hourly(timed, "sale_time")
     return (
-        lines.withColumn("sale_time", event)
-        .withWatermark("sale_time", lateness)
-        .groupBy(F.window("sale_time", "1 hour").alias("w"))
-        .agg(
-            F.sum("sales").alias("sales"),
-            F.size(F.collect_set("invoice_no")).cast("long").alias("orders"),
-            F.count(F.lit(1)).alias("lines"),
-        )
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sales", "orders", "lines")
+        totals.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sales", "lines"),
+        orders.select(F.col("w.start").alias("window_start"), "orders"),
     )
 
 
@@ -140,44 +149,59 @@ def start_clean_lines_sink(stream: DataFrame, sink_dir: str, checkpoint: str, tr
     )
 
 
-def start_daily_sales(stream: DataFrame, table: VersionedTable, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Keep per-day totals in state and write the whole (day-sized) result as a new version each batch."""
+def _append_parquet(df: DataFrame, sink_dir: str, checkpoint: str, trigger) -> StreamingQuery:
     return (
-        daily_sales(strict_lines(stream)).writeStream.outputMode("complete")
-        .foreachBatch(lambda df, batch_id: table.write(df, batch_id))
+        df.writeStream.format("parquet").outputMode("append").option("path", sink_dir)
         .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
     )
 
 
-def start_arrival_kpis(stream: DataFrame, sink_dir: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Emit each arrival hour once, after it has closed, to a Parquet table."""
-    return (
-        arrival_kpis(strict_lines(stream)).writeStream.format("parquet").outputMode("append")
-        .option("path", sink_dir).option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or AVAILABLE_NOW)).start()
-    )
+def start_daily_sales(stream: DataFrame, totals: VersionedTable, orders: VersionedTable, checkpoint: str,
+                      trigger=None) -> list[StreamingQuery]:
+    """Per-day totals and per-day distinct invoices, each rewritten whole (a day-sized table) per batch."""
+    lines = strict_lines(stream)
+    return [
+        daily_sales(lines).writeStream.outputMode("complete")
+        .foreachBatch(lambda df, batch_id: totals.write(df, batch_id))
+        .option("checkpointLocation", f"{checkpoint}/totals").trigger(**(trigger or AVAILABLE_NOW)).start(),
+        daily_orders(lines).writeStream.outputMode("complete")
+        .foreachBatch(lambda df, batch_id: orders.write(df, batch_id))
+        .option("checkpointLocation", f"{checkpoint}/orders").trigger(**(trigger or AVAILABLE_NOW)).start(),
+    ]
+
+
+def start_arrival_kpis(stream: DataFrame, sink_dir: str, checkpoint: str, trigger=None) -> list[StreamingQuery]:
+    """Emit each arrival hour once, after it has closed: totals and orders to two Parquet tables."""
+    totals, orders = arrival_kpis(strict_lines(stream))
+    return [
+        _append_parquet(totals, f"{sink_dir}/totals", f"{checkpoint}/totals", trigger),
+        _append_parquet(orders, f"{sink_dir}/orders", f"{checkpoint}/orders", trigger),
+    ]
 
 
 def start_sale_hour_sales(stream: DataFrame, sink_dir: str, checkpoint: str, lateness: str = "2 hours",
-                          trigger=None) -> StreamingQuery:
-    return (
-        sale_hour_sales(strict_lines(stream), lateness).writeStream.format("parquet").outputMode("append")
-        .option("path", sink_dir).option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or AVAILABLE_NOW)).start()
-    )
+                          trigger=None) -> list[StreamingQuery]:
+    totals, orders = sale_hour_sales(strict_lines(stream), lateness)
+    return [
+        _append_parquet(totals, f"{sink_dir}/totals", f"{checkpoint}/totals", trigger),
+        _append_parquet(orders, f"{sink_dir}/orders", f"{checkpoint}/orders", trigger),
+    ]
 
 
-def start_customer_totals(stream: DataFrame, spend: VersionedTable, orders: VersionedTable, checkpoint: str,
+def start_customer_totals(stream: DataFrame, spend: UpdateLog, orders: UpdateLog, checkpoint: str,
                           trigger=None) -> list[StreamingQuery]:
-    """Two queries over the same lenient lines: spend and dates, and distinct invoices."""
+    """Two queries over the same lenient lines: spend and dates, and distinct invoices.
+
+    Both run in update mode, so each batch writes only the customers it changed.
+    """
     lines = lenient_lines(stream)
     q1 = (
-        customer_spend(lines).writeStream.outputMode("complete")
+        customer_spend(lines).writeStream.outputMode("update")
         .foreachBatch(lambda df, batch_id: spend.write(df, batch_id))
         .option("checkpointLocation", f"{checkpoint}/spend").trigger(**(trigger or AVAILABLE_NOW)).start()
     )
     q2 = (
-        customer_orders(lines).writeStream.outputMode("complete")
+        customer_orders(lines).writeStream.outputMode("update")
         .foreachBatch(lambda df, batch_id: orders.write(df, batch_id))
         .option("checkpointLocation", f"{checkpoint}/orders").trigger(**(trigger or AVAILABLE_NOW)).start()
     )
@@ -237,17 +261,16 @@ def stream_clean_lines_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the lines and keep running totals per sale date; return the latest totals."""
     base = scratch_path(spark, "stream-daily-sales")
-    table = VersionedTable(f"{base}/daily_sales")
-    _await(start_daily_sales(_replay_lines(spark, tables_dir, base), table, f"{base}/checkpoint"))
-    return table.read(spark)
+    totals, orders = VersionedTable(f"{base}/totals"), VersionedTable(f"{base}/orders")
+    _await(start_daily_sales(_replay_lines(spark, tables_dir, base), totals, orders, f"{base}/checkpoint"))
+    return totals.read(spark).join(orders.read(spark), "day").select("day", "sales", "orders", "lines")
 
 
 def stream_arrival_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the lines, emit closed arrival hours, and flush the last open hour at the end of input."""
     base = scratch_path(spark, "stream-arrival-kpis")
-    landing_stream = _replay_lines(spark, tables_dir, base)
-    _await(start_arrival_kpis(landing_stream, f"{base}/sink", f"{base}/checkpoint"))
-    emitted = spark.read.parquet(f"{base}/sink")
+    _await(start_arrival_kpis(_replay_lines(spark, tables_dir, base), f"{base}/sink", f"{base}/checkpoint"))
+    emitted = _kpi_rows(spark.read.parquet(f"{base}/sink/totals"), spark.read.parquet(f"{base}/sink/orders"))
     return emitted.unionByName(_open_arrival_windows(spark, f"{base}/landing", emitted))
 
 
@@ -255,21 +278,26 @@ def _open_arrival_windows(spark: SparkSession, landing: str, emitted: DataFrame)
     """Hours after the last emitted one: the input has ended, so they are final too."""
     closed_until = emitted.agg(F.max("window_start") + F.expr("INTERVAL 1 HOUR")).scalar()
     tail = spark.read.schema(INVOICE_LINES_SCHEMA).parquet(landing)
-    tail = tail.where(closed_until.isNull() | (F.col("received_at") >= closed_until))
-    return arrival_kpis(strict_lines(tail))
+    tail = strict_lines(tail.where(closed_until.isNull() | (F.col("received_at") >= closed_until)))
+    hour = F.window("received_at", "1 hour").getField("start").alias("window_start")
+    return tail.groupBy(hour).agg(
+        F.sum("sales").alias("sales"), F.count_distinct("invoice_no").alias("orders"), F.count(F.lit(1)).alias("lines")
+    ).select("window_start", "sales", "orders", "lines", (F.col("sales") / F.col("orders")).alias("avg_order_value"))
 
 
 def stream_sale_hour_sales_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the lines and emit hourly sales by sale time, dropping lines more than 2 hours late."""
     base = scratch_path(spark, "stream-sale-hour")
     _await(start_sale_hour_sales(_replay_lines(spark, tables_dir, base), f"{base}/sink", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/sink")
+    totals = spark.read.parquet(f"{base}/sink/totals")
+    orders = spark.read.parquet(f"{base}/sink/orders")
+    return totals.join(orders, "window_start").select("window_start", "window_end", "sales", "orders", "lines")
 
 
 def stream_customer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the lines and keep per-customer totals in streaming state; return the current totals."""
     base = scratch_path(spark, "stream-customer-totals")
-    spend, orders = VersionedTable(f"{base}/spend"), VersionedTable(f"{base}/orders")
+    spend, orders = UpdateLog(f"{base}/spend", "customer_id"), UpdateLog(f"{base}/orders", "customer_id")
     _await(start_customer_totals(_replay_lines(spark, tables_dir, base), spend, orders, f"{base}/checkpoint"))
     return orders.read(spark).join(spend.read(spark), "customer_id").select(
         "customer_id", "frequency", "monetary", "first_purchase", "last_purchase"

@@ -37,3 +37,25 @@ class BatchPartitionedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path).drop("batch")
+
+
+class UpdateLog:
+    """Keyed rows written in update mode: each batch appends only its changed rows.
+
+    A batch's rows go to folder ``batch=<batch id>`` (overwritten if the
+    batch runs again). Readers take, for every key, the row of the newest
+    batch, so a write costs the changed rows only, not the whole table.
+    """
+
+    def __init__(self, path: str, key: str):
+        self.path = path.rstrip("/")
+        self.key = key
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id:012d}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        log = spark.read.parquet(self.path)
+        cols = [c for c in log.columns if c not in (self.key, "batch")]
+        newest = log.groupBy(self.key).agg(F.max_by(F.struct(*cols), "batch").alias("_row"))
+        return newest.select(self.key, *[F.col(f"_row.{c}").alias(c) for c in cols])
