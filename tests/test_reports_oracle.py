@@ -72,9 +72,6 @@ CASES = {
     "scoring_job_feed_customers": (partner.scoring_job_feed_customers, partner.SCORING_JOB_FEED_CUSTOMERS_SQL),
 }
 
-# Labels may flip for a customer whose spend is within rounding of the threshold.
-TOLERANT = {"preview_lines": ("received_at",)}
-
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])

@@ -67,15 +67,14 @@ def _fraction(q: float | Fraction) -> Fraction:
     return f
 
 
-def _locate(data: DataFrame, targets: DataFrame, by: list[str], prev: str | None, key: str) -> DataFrame:
+def _locate(hist: DataFrame, targets: DataFrame, by: list[str], prev: str | None, key: str) -> DataFrame:
     """Find, for each target rank, the ``key`` bucket holding it.
 
-    ``data`` holds rows of (by, prev, key); ``targets`` holds (by, _t, _rank,
-    _base, prev) where ``_base`` is the number of values before the
+    ``hist`` holds counts ``_c`` per (by, prev, key); ``targets`` holds (by,
+    _t, _rank, _base, prev) where ``_base`` is the number of values before the
     ``prev`` bucket. Returns targets with ``key`` and an updated ``_base``.
     """
     part = by + ([prev] if prev else [])
-    hist = data.groupBy(*part, key).agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*part).orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hist = hist.withColumn("_end", F.sum("_c").over(w)).withColumn("_start", F.col("_end") - F.col("_c"))
     cond = [F.col(f"t.{c}").eqNullSafe(F.col(f"h.{c}")) for c in part]
@@ -104,7 +103,9 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     vals = df.select(*by, v.cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     vals = _with_radix_keys(vals, "_v")
 
-    counts = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    # one pass over the values: the fine-key histogram, whose totals are the counts
+    hist1 = vals.groupBy(*by, "_k2").agg(F.count(F.lit(1)).alias("_c"))
+    counts = hist1.groupBy(*by).agg(F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("n"))
 
     # the floor and ceiling ranks of every wanted position, with the weight of the ceiling
     structs = []
@@ -124,9 +125,11 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     )
 
     # fine buckets over all values, then the distinct values inside the chosen buckets
-    t1 = _locate(vals, targets, by, None, "_k2")
+    t1 = _locate(hist1, targets, by, None, "_k2")
+    # a second pass reads only the values inside the chosen buckets
     chosen = F.broadcast(t1.select(*by, "_k2").distinct())
-    t2 = _locate(vals.join(chosen, by + ["_k2"], "left_semi"), t1, by, "_k2", "_v")
+    hist2 = vals.join(chosen, by + ["_k2"], "left_semi").groupBy(*by, "_k2", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    t2 = _locate(hist2, t1, by, "_k2", "_v")
 
     aggs = [F.expr("coalesce(max(n), 0L)").alias("n")]
     for i, name in enumerate(names):

@@ -78,7 +78,7 @@ _PARTNER_TYPED = partner_feed.PARTNER_FEED_PARSED_SQL.rstrip() + """,
 p_lines AS (
   SELECT invoice_no, stock_code, description, q_v AS quantity, CAST(d_v AS TIMESTAMP) AS invoice_ts,
          p_v AS unit_price, c_v AS customer_id, country
-  FROM judged WHERE failed_field IS NULL
+  FROM checked WHERE failed_field IS NULL
 )"""
 
 CHANNEL_MONTHLY_SALES_SQL = _PARTNER_TYPED + """,

@@ -175,7 +175,7 @@ WITH t AS (
     CASE WHEN regexp_full_match(c, '[+-]?[0-9]+(\.0*)?')
            THEN TRY_CAST(regexp_extract(c, '^([+-]?[0-9]+)', 1) AS BIGINT) END AS c_v
   FROM t
-), judged AS (
+), checked AS (
   SELECT *,
     CASE WHEN q_v IS NULL THEN 'quantity'
          WHEN d_v IS NULL THEN 'invoice_date'
@@ -188,12 +188,12 @@ WITH t AS (
 PARTNER_FEED_INGEST_SQL = PARTNER_FEED_PARSED_SQL + """
 SELECT source_file, line_no, invoice_no, stock_code, description, q_v AS quantity,
        CAST(d_v AS TIMESTAMP) AS invoice_ts, p_v AS unit_price, c_v AS customer_id, country
-FROM judged WHERE failed_field IS NULL
+FROM checked WHERE failed_field IS NULL
 """
 
 PARTNER_FEED_QUARANTINE_SQL = PARTNER_FEED_PARSED_SQL + """
 SELECT source_file, line_no, failed_field,
        CASE failed_field WHEN 'quantity' THEN quantity WHEN 'invoice_date' THEN invoice_date
                          WHEN 'unit_price' THEN unit_price ELSE customer_id END AS raw_value
-FROM judged WHERE failed_field IS NOT NULL
+FROM checked WHERE failed_field IS NOT NULL
 """
