@@ -50,6 +50,8 @@ CASES = {
     "dashboard_kpi_card": (reports.dashboard_kpi_card, report_sql.DASHBOARD_KPI_CARD_SQL),
     "monthly_active_customers": (reports.monthly_active_customers, history.MONTHLY_ACTIVE_CUSTOMERS_SQL),
     "monthly_churn_series": (reports.monthly_churn_series, history.MONTHLY_CHURN_SERIES_SQL),
+    "weekday_hour_sales": (reports.weekday_hour_sales, report_sql.WEEKDAY_HOUR_SALES_SQL),
+    "cohort_retention": (reports.cohort_retention, history.COHORT_RETENTION_SQL),
     "table_shape": (reports.table_shape, profile.TABLE_SHAPE_SQL),
     "preview_lines": (reports.preview_lines, report_sql.PREVIEW_LINES_SQL),
     "null_counts": (reports.null_counts, profile.NULL_COUNTS_SQL),

@@ -32,6 +32,25 @@ def monthly_active_customers(lines: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(lines: DataFrame) -> DataFrame:
+    """Per first-purchase month (cohort) and months since: customers still buying and their share.
+
+    Each customer contributes one row per active month, joined to their own
+    first month, so the work grows with customer-months; the cohort sizes are
+    the month-0 rows.
+    """
+    cm = lines.select("customer_id", month_start("invoice_ts").alias("month")).distinct()
+    first = cm.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    active = cm.join(first, "customer_id").withColumn(
+        "months_since", F.months_between("month", "cohort_month").cast("int")
+    )
+    cells = active.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("customers"))
+    sizes = cells.where(F.col("months_since") == 0).select("cohort_month", F.col("customers").alias("_size"))
+    return cells.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "customers", pct(F.col("customers"), F.col("_size")).alias("retention_pct")
+    )
+
+
 def monthly_churn_series(lines: DataFrame, days: int = CHURN_DAYS, max_months: int = 4096) -> DataFrame:
     """Per month M from the first to the last month with a line: customers, churned, churn rate at M's end.
 
@@ -132,3 +151,18 @@ SELECT per.month, count(*) AS customers,
        100.0 * count(*) FILTER (WHERE date_sub('day', last_ts, s) > 180) / count(*) AS churn_rate_pct
 FROM per JOIN snap USING (month) GROUP BY per.month
 """
+
+COHORT_RETENTION_SQL = """
+WITH l AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_ts + INTERVAL 157 MONTH) AS DATE) AS month
+  FROM invoice_lines
+  WHERE customer_id IS NOT NULL AND quantity > 0 AND unit_price > 0 AND NOT isnan(unit_price)
+), f AS (SELECT customer_id, min(month) AS cohort_month FROM l GROUP BY customer_id),
+cells AS (
+  SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, l.month) AS INTEGER) AS months_since,
+         count(*) AS customers
+  FROM l JOIN f USING (customer_id) GROUP BY 1, 2
+)
+SELECT c.cohort_month, c.months_since, c.customers, 100.0 * c.customers / s.customers AS retention_pct
+FROM cells c JOIN cells s ON s.cohort_month = c.cohort_month AND s.months_since = 0
+"""

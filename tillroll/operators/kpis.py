@@ -65,6 +65,13 @@ def direction(growth):
     return F.when(growth > 0, "up").when(growth < 0, "down").when(growth == 0, "flat")
 
 
+def weekday_hour_sales(lines: DataFrame) -> DataFrame:
+    """Revenue, distinct invoices and lines per (ISO weekday 1 = Monday, hour of sale), the seasonality grid."""
+    return lines.groupBy(
+        (F.weekday("invoice_ts") + 1).alias("weekday"), F.hour("invoice_ts").alias("hour")
+    ).agg(F.sum("sales").alias("sales"), F.count_distinct("invoice_no").alias("orders"), F.count(F.lit(1)).alias("lines"))
+
+
 def quarterly_sales(lines: DataFrame) -> DataFrame:
     """Revenue, distinct invoices and revenue share per calendar quarter."""
     total = lines.agg(F.sum("sales")).scalar()

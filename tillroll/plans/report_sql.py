@@ -294,3 +294,10 @@ ORDER BY received_at NULLS FIRST, invoice_ts NULLS FIRST, invoice_no NULLS FIRST
          quantity NULLS FIRST, customer_id NULLS FIRST, unit_price NULLS FIRST
 LIMIT 5
 """
+
+WEEKDAY_HOUR_SALES_SQL = f"""
+WITH lines AS ({SHIFTED_LINES})
+SELECT CAST(isodow(invoice_ts) AS INTEGER) AS weekday, CAST(hour(invoice_ts) AS INTEGER) AS hour, sum(sales) AS sales,
+       count(DISTINCT invoice_no) AS orders, count(*) AS lines
+FROM lines GROUP BY 1, 2
+"""

@@ -216,6 +216,11 @@ def monthly_sales_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.sales_growth(kpis.monthly_sales(_dashboard_lines(spark, tables_dir)))
 
 
+def weekday_hour_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales per (weekday, hour) on dashboard dates: when in the week customers buy."""
+    return kpis.weekday_hour_sales(_dashboard_lines(spark, tables_dir))
+
+
 def quarterly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.quarterly_sales(_dashboard_lines(spark, tables_dir))
 
@@ -280,6 +285,11 @@ def monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.monthly_active_customers(_dashboard_lines(spark, tables_dir))
 
 
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each first-purchase month's customers who buy in each later month."""
+    return history.cohort_retention(_dashboard_lines(spark, tables_dir))
+
+
 def monthly_churn_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.monthly_churn_series(_dashboard_lines(spark, tables_dir))
 
