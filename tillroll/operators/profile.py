@@ -81,16 +81,17 @@ def describe(df: DataFrame, columns: list[str] = DESCRIBE_COLUMNS) -> DataFrame:
             F.lit(c).alias("column_name"), value.cast("double").alias("value"), F.lit(is_time).alias("is_time")
         ))
     long = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    stats = long.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.when(~F.first("is_time"), F.stddev_samp("value")).alias("stddev"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
+    # quantiles and moments come from one histogram pass over the unpivoted values
+    qs = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"], by=["column_name"], moments=True)
+    names = df.sparkSession.createDataFrame(
+        [(c, isinstance(types[c], (T.TimestampNTZType, T.TimestampType))) for c in columns], "column_name string, is_time boolean"
     )
-    qs = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"], by=["column_name"]).drop("n")
-    return stats.join(qs, "column_name", "left").select(
-        "column_name", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max"
+    return names.join(qs, "column_name", "left").select(
+        "column_name",
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("count"),
+        "mean",
+        F.when(~F.col("is_time"), F.col("stddev")).alias("stddev"),
+        "min", "p25", "p50", "p75", "max",
     )
 
 

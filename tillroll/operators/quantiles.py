@@ -88,14 +88,22 @@ def _locate(hist: DataFrame, targets: DataFrame, by: list[str], prev: str | None
 
 
 def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float], names: Sequence[str] | None = None,
-                    by: Sequence[str] = ()) -> DataFrame:
+                    by: Sequence[str] = (), moments: bool = False) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` per group.
 
     Nulls and NaN are skipped. Returns one row per group of ``by`` with a
     column ``n`` (values counted) and one double column per probability, named
     by ``names``; without ``by`` there is always exactly one row, with null
-    quantiles when no value is present.
+    quantiles when no value is present. With ``moments`` the same histogram
+    pass also yields ``mean``, ``stddev`` (sample), ``min`` and ``max``:
+    each bucket keeps its count, sum and centred sum of squares, and buckets
+    combine with the parallel variance formula, which stays accurate when the
+    mean is large against the spread.
     """
+    if moments and not by:
+        # moments combine per group; one constant group stands for the whole table
+        out = exact_quantiles(df.withColumn("_all", F.lit(0)), value, probs, names, by=["_all"], moments=True)
+        return out.drop("_all")
     by = list(by)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     fracs = [_fraction(q) for q in probs]
@@ -104,7 +112,11 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     vals = _with_radix_keys(vals, "_v")
 
     # one pass over the values: the fine-key histogram, whose totals are the counts
-    hist1 = vals.groupBy(*by, "_k2").agg(F.count(F.lit(1)).alias("_c"))
+    bucket_aggs = [F.count(F.lit(1)).alias("_c")]
+    if moments:
+        bucket_aggs += [F.sum("_v").alias("_s"), F.var_pop("_v").alias("_vp"), F.min("_v").alias("_mn"),
+                        F.max("_v").alias("_mx")]
+    hist1 = vals.groupBy(*by, "_k2").agg(*bucket_aggs)
     counts = hist1.groupBy(*by).agg(F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("n"))
 
     # the floor and ceiling ranks of every wanted position, with the weight of the ceiling
@@ -138,7 +150,17 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
         w = f"max(CASE WHEN _t = {i} THEN _w END)"
         aggs.append(F.expr(f"CASE WHEN {w} = 0 THEN {lo} ELSE {lo} + ({hi} - {lo}) * {w} END").alias(name))
     # without groups this is a global aggregate, so it returns one row even when empty
-    return t2.groupBy(*by).agg(*aggs)
+    out = t2.groupBy(*by).agg(*aggs)
+    if not moments:
+        return out
+    mean = F.expr("sum(_s) / sum(_c)")
+    stats = hist1.groupBy(*by).agg(mean.alias("mean"), F.min("_mn").alias("min"), F.max("_mx").alias("max"),
+                                   F.sum("_c").alias("_n"), F.sum("_s").alias("_sum"))
+    m2 = hist1.join(stats.select(*by, "mean"), by, "inner")
+    m2 = m2.groupBy(*by).agg(F.expr("sum(_vp * _c + _c * pow(_s / _c - mean, 2))").alias("_m2"))
+    stats = stats.join(m2, by, "left")
+    stats = stats.withColumn("stddev", F.expr("CASE WHEN _n > 1 THEN sqrt(_m2 / (_n - 1)) END")).drop("_n", "_sum", "_m2")
+    return out.join(stats, by, "left")
 
 
 def quantile_bin(value: Column, edges: Sequence[Column]) -> Column:
