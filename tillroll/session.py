@@ -64,3 +64,23 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def cluster_conf(input_bytes: int, executor_cores_total: int, target_partition_bytes: int = 128 << 20) -> dict[str, str]:
+    """Settings sized for a table of ``input_bytes`` on ``executor_cores_total`` cores.
+
+    Input splits of 256 MB keep the task count of a 100 TB scan in the
+    hundreds of thousands; the shuffle starts with enough partitions for
+    ~128 MB each (at least two waves of tasks) and adaptive execution
+    coalesces small ones and splits skewed ones at run time.
+    """
+    shuffle = max(2 * executor_cores_total, input_bytes // target_partition_bytes)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.shuffle.partitions": str(int(shuffle)),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+    }
