@@ -61,6 +61,7 @@ class CustomerTableRefresh:
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state = state_dir.rstrip("/")
+        self._committed: list[dt.date] | None = None
 
     # ------------------------------------------------------------ state
 
@@ -71,11 +72,14 @@ class CustomerTableRefresh:
         return p.getFileSystem(conf).exists(p)
 
     def committed(self) -> list[dt.date]:
-        """Dates of committed batches, in order."""
-        if not self._exists(f"{self.state}/commits"):
-            return []
-        rows = self.spark.read.parquet(f"{self.state}/commits").select("batch").distinct().orderBy("batch").collect()
-        return [r["batch"] for r in rows]
+        """Dates of committed batches, in order (read from the markers once, then kept up to date)."""
+        if self._committed is None:
+            if not self._exists(f"{self.state}/commits"):
+                self._committed = []
+            else:
+                rows = self.spark.read.parquet(f"{self.state}/commits").select("batch").distinct().orderBy("batch").collect()
+                self._committed = [r["batch"] for r in rows]
+        return list(self._committed)
 
     def current(self) -> DataFrame:
         """The labelled customer table as of the last committed batch."""
@@ -151,6 +155,7 @@ class CustomerTableRefresh:
         self.spark.createDataFrame([(d,) for d in dates], "batch date").write.mode("overwrite").parquet(
             f"{self.state}/commits/batch={final.isoformat()}"
         )
+        self._committed = sorted(set(self.committed()) | set(dates))
         log.info("committed batches %s .. %s", first, final)
 
     def run(self, raw: DataFrame, batches_per_merge: int = 1, max_merges: int | None = None) -> int:
