@@ -84,15 +84,3 @@ def test_global_rank_with_a_hot_value(spark):
     got = {r["customer_id"]: r["rank"] for r in with_global_rank(df, "frequency", "customer_id").collect()}
     want = {cid: i + 1 for i, (cid, _) in enumerate(sorted(rows, key=lambda x: (x[1], x[0])))}
     assert got == want
-
-
-def test_moments_match_numpy_with_a_large_mean(spark):
-    rnd = random.Random(11)
-    # values near 1.3e9 with a small spread, like epoch seconds of sale times
-    values = [1.3e9 + rnd.uniform(0, 5e5) for _ in range(5000)] + [None]
-    got = exact_quantiles(_values(spark, values), "v", [0.5], moments=True).first()
-    clean = np.array([v for v in values if v is not None])
-    assert got["n"] == len(clean)
-    assert got["mean"] == pytest.approx(float(clean.mean()), rel=1e-12)
-    assert got["stddev"] == pytest.approx(float(clean.std(ddof=1)), rel=1e-9)
-    assert (got["min"], got["max"]) == (float(clean.min()), float(clean.max()))

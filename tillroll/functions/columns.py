@@ -64,15 +64,20 @@ def whole_days(later: str | Column, earlier: str | Column) -> Column:
     return F.extract(F.lit("DAY"), col(later) - col(earlier)).cast("long")
 
 
-def ntz_epoch_seconds(ts: str | Column) -> Column:
-    """Seconds since 1970-01-01 00:00 of the same wall clock, with fractions."""
-    return (col(ts) - F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")).cast("decimal(20,6)").cast("double")
+def ntz_epoch_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of the same wall clock, reading the value as UTC.
+
+    Built from the day number and the time fields in integer arithmetic, so
+    it stays in fast long math (a decimal of more than 18 digits would not).
+    """
+    t = col(ts)
+    whole = F.unix_date(F.to_date(t)).cast("long") * F.lit(86_400) + F.hour(t) * F.lit(3_600) + F.minute(t) * F.lit(60)
+    return whole * F.lit(1_000_000) + (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("long")
 
 
-def ntz_epoch_micros(ts: str | Column) -> Column:
-    """Microseconds since 1970-01-01 00:00 of the same wall clock, reading the value as UTC."""
-    seconds = (col(ts) - F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")).cast("decimal(20,6)")
-    return (seconds * F.lit(1_000_000)).cast("long")
+def ntz_epoch_seconds(ts: str | Column) -> Column:
+    """Seconds since 1970-01-01 00:00 of the same wall clock, with fractions."""
+    return ntz_epoch_micros(ts) / F.lit(1_000_000.0)
 
 
 def month_start(ts: str | Column) -> Column:

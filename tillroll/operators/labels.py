@@ -53,14 +53,9 @@ def score_edges(cust: DataFrame) -> DataFrame:
     Both columns are unpivoted into (metric, value) so one grouped radix
     select serves both; the 0.8 monetary edge doubles as the value threshold.
     """
-    long = cust.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("recency").alias("metric"), F.col("recency").cast("double").alias("value")),
-                F.struct(F.lit("monetary").alias("metric"), F.col("monetary").cast("double").alias("value")),
-            )
-        ).alias("m")
-    ).select("m.metric", "m.value")
+    long = cust.selectExpr(
+        "stack(2, 'recency', CAST(recency AS DOUBLE), 'monetary', CAST(monetary AS DOUBLE)) AS (metric, value)"
+    )
     return exact_quantiles(long, "value", QUINTILE_PROBS, EDGE_NAMES, by=["metric"])
 
 

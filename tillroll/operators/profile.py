@@ -63,35 +63,48 @@ def missing_share(df: DataFrame, column: str = "customer_id") -> DataFrame:
 DESCRIBE_COLUMNS = ["quantity", "unit_price", "customer_id", "invoice_ts"]
 
 
+def _value_sql(name: str, dtype: T.DataType) -> str:
+    """SQL for a column as a double: NaN as null, times as epoch seconds of the same wall clock."""
+    c = f"`{name}`"
+    if isinstance(dtype, T.TimestampNTZType):
+        return (f"CAST(unix_date(to_date({c})) * 86400L + hour({c}) * 3600 + minute({c}) * 60 AS DOUBLE)"
+                f" + CAST(date_part('SECOND', {c}) AS DOUBLE)")
+    if isinstance(dtype, T.TimestampType):
+        return f"unix_micros({c}) / 1000000D"
+    return f"nanvl(CAST({c} AS DOUBLE), CAST(NULL AS DOUBLE))"
+
+
 def describe(df: DataFrame, columns: list[str] = DESCRIBE_COLUMNS) -> DataFrame:
     """count, mean, sample deviation, min, quartiles and max per numeric or time column.
 
     Null and NaN are skipped. Timestamps are measured in seconds since
-    1970-01-01 00:00 of the same wall clock and get no deviation. All columns
-    are unpivoted into (column_name, value) so one grouped pass serves all.
+    1970-01-01 00:00 of the same wall clock and get no deviation. The plain
+    statistics are one aggregate over the table; the exact quartiles run on
+    the columns stacked into (column_name, value) so one grouped radix select
+    serves all of them.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    entries = []
-    for c in columns:
-        is_time = isinstance(types[c], (T.TimestampNTZType, T.TimestampType))
-        value = ntz_epoch_seconds(c) if isinstance(types[c], T.TimestampNTZType) else (
-            F.unix_micros(F.col(c)) / F.lit(1e6) if is_time else nan_to_null(F.col(c).cast("double"))
-        )
-        entries.append(F.struct(
-            F.lit(c).alias("column_name"), value.cast("double").alias("value"), F.lit(is_time).alias("is_time")
-        ))
-    long = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    # quantiles and moments come from one histogram pass over the unpivoted values
-    qs = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"], by=["column_name"], moments=True)
-    names = df.sparkSession.createDataFrame(
-        [(c, isinstance(types[c], (T.TimestampNTZType, T.TimestampType))) for c in columns], "column_name string, is_time boolean"
-    )
-    return names.join(qs, "column_name", "left").select(
-        "column_name",
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("count"),
-        "mean",
-        F.when(~F.col("is_time"), F.col("stddev")).alias("stddev"),
-        "min", "p25", "p50", "p75", "max",
+    is_time = {c: isinstance(types[c], (T.TimestampNTZType, T.TimestampType)) for c in columns}
+    values = {c: _value_sql(c, types[c]) for c in columns}
+    aggs = []
+    for i, c in enumerate(columns):
+        v = values[c]
+        aggs += [
+            F.expr(f"count({v})").alias(f"c{i}"), F.expr(f"avg({v})").alias(f"a{i}"),
+            (F.lit(None).cast("double") if is_time[c] else F.expr(f"stddev_samp({v})")).alias(f"s{i}"),
+            F.expr(f"min({v})").alias(f"l{i}"), F.expr(f"max({v})").alias(f"h{i}"),
+        ]
+    rows = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("count"), F.col(f"a{i}").alias("mean"),
+                 F.col(f"s{i}").alias("stddev"), F.col(f"l{i}").alias("min"), F.col(f"h{i}").alias("max"))
+        for i, c in enumerate(columns)
+    ])
+    stats = df.agg(*aggs).select(F.explode(rows).alias("r")).select("r.*")
+    stack = ", ".join(f"'{c}', {values[c]}" for c in columns)
+    long = df.selectExpr(f"stack({len(columns)}, {stack}) AS (column_name, value)")
+    qs = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"], by=["column_name"]).drop("n")
+    return stats.join(qs, "column_name", "left").select(
+        "column_name", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max"
     )
 
 

@@ -35,29 +35,26 @@ MANTISSA_BITS = 16
 _EXP_OFFSET = 1100  # keeps the coarse key of every non-zero double positive in magnitude
 
 
-def _radix_sql(v: str) -> tuple[str, str]:
-    """SQL for the coarse key (sign, exponent) and fine key (plus 16 mantissa bits) of ``v``.
+def _with_radix_keys(df: DataFrame, v: str) -> DataFrame:
+    """Add ``_k2``: sign, binary exponent and top 16 mantissa bits of ``v``, monotone in v.
 
     The exponent is floor(log2(|v|)) corrected so 2^e <= |v| < 2^(e+1)
-    exactly; dividing by 2^e is exact, so the mantissa bits are too. Both
-    keys are monotone in v, with 0 between the negatives and the positives.
+    exactly, computed once in its own projection; dividing by 2^e is exact,
+    so the mantissa bits are too. 0 sits between the negatives and the
+    positives.
     """
-    a = f"abs({v})"
-    e0 = f"floor(log2({a}))"
-    e = f"(CASE WHEN pow(2D, {e0}) > {a} THEN {e0} - 1 WHEN pow(2D, {e0} + 1) <= {a} THEN {e0} + 1 ELSE {e0} END)"
-    mag1 = f"({e} + {_EXP_OFFSET})"
-    mant = f"floor(({a} / pow(2D, {e}) - 1D) * {float(1 << MANTISSA_BITS)})"
-    mag2 = f"({mag1} * {1 << MANTISSA_BITS} + {mant})"
-    sign = f"(CASE WHEN {v} > 0 THEN 1 ELSE -1 END)"
-    k1 = f"CAST(CASE WHEN {v} = 0 THEN 0 ELSE {sign} * {mag1} END AS BIGINT)"
-    k2 = f"CAST(CASE WHEN {v} = 0 THEN 0 ELSE {sign} * {mag2} END AS BIGINT)"
-    return k1, k2
-
-
-def _with_radix_keys(df: DataFrame, v: str) -> DataFrame:
-    """Add ``_k1`` (sign and exponent) and ``_k2`` (plus 16 mantissa bits), both monotone in v."""
-    k1, k2 = _radix_sql(f"`{v}`")
-    return df.withColumns({"_k1": F.expr(k1), "_k2": F.expr(k2)})
+    col = f"`{v}`"
+    e0 = f"floor(log2(abs({col})))"
+    exponent = (
+        f"CASE WHEN {col} = 0 THEN NULL WHEN pow(2D, {e0}) > abs({col}) THEN {e0} - 1 "
+        f"WHEN pow(2D, {e0} + 1) <= abs({col}) THEN {e0} + 1 ELSE {e0} END"
+    )
+    mag = (
+        f"((_e + {_EXP_OFFSET}) * {1 << MANTISSA_BITS} "
+        f"+ floor((abs({col}) / pow(2D, _e) - 1D) * {float(1 << MANTISSA_BITS)}))"
+    )
+    key = f"CAST(CASE WHEN {col} = 0 THEN 0 WHEN {col} > 0 THEN {mag} ELSE -{mag} END AS BIGINT)"
+    return df.withColumn("_e", F.expr(exponent)).withColumn("_k2", F.expr(key)).drop("_e")
 
 
 def _fraction(q: float | Fraction) -> Fraction:
@@ -88,22 +85,14 @@ def _locate(hist: DataFrame, targets: DataFrame, by: list[str], prev: str | None
 
 
 def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float], names: Sequence[str] | None = None,
-                    by: Sequence[str] = (), moments: bool = False) -> DataFrame:
+                    by: Sequence[str] = ()) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` per group.
 
     Nulls and NaN are skipped. Returns one row per group of ``by`` with a
     column ``n`` (values counted) and one double column per probability, named
     by ``names``; without ``by`` there is always exactly one row, with null
-    quantiles when no value is present. With ``moments`` the same histogram
-    pass also yields ``mean``, ``stddev`` (sample), ``min`` and ``max``:
-    each bucket keeps its count, sum and centred sum of squares, and buckets
-    combine with the parallel variance formula, which stays accurate when the
-    mean is large against the spread.
+    quantiles when no value is present.
     """
-    if moments and not by:
-        # moments combine per group; one constant group stands for the whole table
-        out = exact_quantiles(df.withColumn("_all", F.lit(0)), value, probs, names, by=["_all"], moments=True)
-        return out.drop("_all")
     by = list(by)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     fracs = [_fraction(q) for q in probs]
@@ -112,11 +101,7 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     vals = _with_radix_keys(vals, "_v")
 
     # one pass over the values: the fine-key histogram, whose totals are the counts
-    bucket_aggs = [F.count(F.lit(1)).alias("_c")]
-    if moments:
-        bucket_aggs += [F.sum("_v").alias("_s"), F.var_pop("_v").alias("_vp"), F.min("_v").alias("_mn"),
-                        F.max("_v").alias("_mx")]
-    hist1 = vals.groupBy(*by, "_k2").agg(*bucket_aggs)
+    hist1 = vals.groupBy(*by, "_k2").agg(F.count(F.lit(1)).alias("_c"))
     counts = hist1.groupBy(*by).agg(F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("n"))
 
     # the floor and ceiling ranks of every wanted position, with the weight of the ceiling
@@ -150,17 +135,7 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
         w = f"max(CASE WHEN _t = {i} THEN _w END)"
         aggs.append(F.expr(f"CASE WHEN {w} = 0 THEN {lo} ELSE {lo} + ({hi} - {lo}) * {w} END").alias(name))
     # without groups this is a global aggregate, so it returns one row even when empty
-    out = t2.groupBy(*by).agg(*aggs)
-    if not moments:
-        return out
-    mean = F.expr("sum(_s) / sum(_c)")
-    stats = hist1.groupBy(*by).agg(mean.alias("mean"), F.min("_mn").alias("min"), F.max("_mx").alias("max"),
-                                   F.sum("_c").alias("_n"), F.sum("_s").alias("_sum"))
-    m2 = hist1.join(stats.select(*by, "mean"), by, "inner")
-    m2 = m2.groupBy(*by).agg(F.expr("sum(_vp * _c + _c * pow(_s / _c - mean, 2))").alias("_m2"))
-    stats = stats.join(m2, by, "left")
-    stats = stats.withColumn("stddev", F.expr("CASE WHEN _n > 1 THEN sqrt(_m2 / (_n - 1)) END")).drop("_n", "_sum", "_m2")
-    return out.join(stats, by, "left")
+    return t2.groupBy(*by).agg(*aggs)
 
 
 def quantile_bin(value: Column, edges: Sequence[Column]) -> Column:

@@ -20,14 +20,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.functions.columns import shift_calendar
 from tillroll.operators import cleaning, labels, rfm
 from tillroll.operators.joins import attach_segment, attach_status
 from tillroll.session import materialize
 from tillroll.sources import csv_io
-from tillroll.sources.tables import LINE_COLUMNS, read_invoice_lines
+from tillroll.sources.tables import read_invoice_lines
 
 VALUE_CUSTOMER_COLUMNS = [
     "customer_id", "recency", "frequency", "monetary", "customer_ltv", "avg_order_value", "is_churned", "segment",
@@ -133,6 +132,6 @@ def run_scoring_job(spark: SparkSession, tables_dir: str, out_dir: str) -> JobRe
 
 
 __all__ = [
-    "LINE_COLUMNS", "value_job", "scoring_job", "run_value_job", "run_scoring_job",
+    "value_job", "scoring_job", "run_value_job", "run_scoring_job",
     "value_customers", "scoring_customers", "labelled_customers", "shifted_strict_lines",
 ]
