@@ -208,24 +208,30 @@ def market_customer_health(lines: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def kpi_card(lines: DataFrame, cust: DataFrame) -> DataFrame:
-    """One-row KPI card from labelled lines and customers; fails when there are no lines.
+    """One-row KPI card from clean lines and the labelled customers; fails when there are no lines.
 
-    The card joins one row of totals with at most two rows of the monthly
-    table (the last month and the one before), so nothing larger than a
-    month list meets in one place.
+    The high-value share is the high-value customers' monetary over total
+    sales: a customer's monetary is the sum of their line sales, so this equals
+    summing the sales of lines labelled high-value, without joining labels
+    back to every line. The card joins one row of totals with at most two rows
+    of the monthly table (the last month and the one before).
     """
     totals = lines.agg(
         F.sum("sales").alias("total_sales"),
         F.count_distinct("invoice_no").alias("total_orders"),
-        F.sum(F.when(F.col("value_tier") == HIGH_VALUE, F.col("sales"))).alias("_hv_sales"),
         month_start(F.max("invoice_ts")).alias("last_month"),
         F.count(F.lit(1)).alias("_lines"),
     )
-    churn = cust.agg(pct(F.count_if(F.col("status") == "Churned"), F.count(F.lit(1))).alias("c")).scalar()
+    by_customer = cust.agg(
+        F.struct(
+            pct(F.count_if(F.col("status") == "Churned"), F.count(F.lit(1))).alias("churn"),
+            F.coalesce(F.sum(F.when(F.col("value_tier") == HIGH_VALUE, F.col("monetary"))), F.lit(0.0)).alias("hv"),
+        ).alias("c")
+    ).scalar()
     monthly = lines.groupBy(month_start("invoice_ts").alias("month")).agg(F.sum("sales").alias("sales"))
     last = monthly.select(F.col("month").alias("last_month"), F.col("sales").alias("last_month_sales"))
     prev = monthly.select(F.add_months("month", 1).alias("last_month"), F.col("sales").alias("_prev"))
-    card = totals.join(last, "last_month", "left").join(prev, "last_month", "left")
+    card = totals.join(last, "last_month", "left").join(prev, "last_month", "left").withColumn("_c", by_customer)
     growth = F.when(
         F.col("_prev").isNotNull() & (F.col("_prev") != 0),
         F.lit(100.0) * (F.col("last_month_sales") / F.col("_prev") - F.lit(1.0)),
@@ -235,8 +241,8 @@ def kpi_card(lines: DataFrame, cust: DataFrame) -> DataFrame:
         .otherwise(F.col("total_sales")).alias("total_sales"),
         "total_orders",
         ratio(F.col("total_sales"), F.col("total_orders")).alias("avg_order_value"),
-        churn.alias("churn_rate_pct"),
-        pct(F.coalesce(F.col("_hv_sales"), F.lit(0.0)), F.col("total_sales")).alias("high_value_share_pct"),
+        F.col("_c.churn").alias("churn_rate_pct"),
+        pct(F.col("_c.hv"), F.col("total_sales")).alias("high_value_share_pct"),
         "last_month",
         "last_month_sales",
         growth.alias("mom_growth_pct"),
