@@ -94,3 +94,18 @@ def test_cleaning_filters_reach_the_scan(spark, tables):
 def test_rfm_scan_reads_only_needed_columns(spark, tables):
     plan = _physical(reports.rfm_strict(spark, tables))
     assert "ReadSchema: struct<invoice_no:string,quantity:bigint,invoice_ts:timestamp_ntz,unit_price:double,customer_id:bigint>" in plan
+
+
+def test_kpi_card_fails_when_the_scoring_edges_repeat(spark):
+    import datetime as dt
+
+    from tillroll.operators import kpis
+    from tillroll.sources.tables import INVOICE_LINES_SCHEMA
+
+    received = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+    # six customers spending exactly the same: every monetary edge is equal
+    rows = [(f"{900 + i}", "A", None, 1, dt.datetime(2024, 1, 1 + i), 10.0, i, "UK", received) for i in range(6)]
+    raw = spark.createDataFrame(rows, INVOICE_LINES_SCHEMA)
+    lines = jobs.shifted_strict_lines(raw)
+    with pytest.raises(Exception, match="repeated"):
+        kpis.kpi_card(lines, jobs.scoring_customers(lines)).collect()

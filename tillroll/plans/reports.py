@@ -276,7 +276,7 @@ def market_customer_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dashboard_kpi_card(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard's KPI card from the scoring job's lines and customers (fails when its edges repeat)."""
     lines = _dashboard_lines(spark, tables_dir)
-    return kpis.kpi_card(lines, materialize(jobs.scoring_customers(lines)))
+    return kpis.kpi_card(lines, jobs.scoring_customers(lines))
 
 
 # ---------------------------------------------------------------- history
