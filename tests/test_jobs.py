@@ -27,8 +27,12 @@ def test_scoring_job_writes_both_csv_files(spark, tables):
     assert cust.count() == report.customers
     assert lines.count() == report.clean_lines < report.raw_lines
     assert lines.columns[-3:] == ["Sales", "Is_Top_20", "Status"]
-    # a second run replaces the output instead of adding to it
-    jobs.run_scoring_job(spark, tables, out)
+    # a second run becomes the current output; the first stays where it was
+    second = jobs.run_scoring_job(spark, tables, out)
+    from tillroll.sources.csv_io import latest_run
+
+    assert latest_run(spark, out) == second.customers_path.rsplit("/", 1)[0]
+    assert spark.read.option("header", True).csv(second.customers_path).count() == report.customers
     assert spark.read.option("header", True).csv(report.customers_path).count() == report.customers
 
 

@@ -11,8 +11,9 @@ every clean line with its customer's tier and status. Repeated recency or
 monetary quintile edges fail the job.
 
 ``value_job``/``scoring_job`` return ``(customers, lines)`` DataFrames;
-``run_value_job``/``run_scoring_job`` write both as CSV with a header,
-replacing earlier output, and report line counts before and after cleaning.
+``run_value_job``/``run_scoring_job`` write both as CSV with a header into a
+new run folder (the newest run replaces earlier ones as the current output;
+nothing is deleted) and report line counts before and after cleaning.
 """
 
 from __future__ import annotations
@@ -104,8 +105,9 @@ class JobReport:
 def _run(spark: SparkSession, raw: DataFrame, customers: DataFrame, lines: DataFrame, strict: bool,
          out_dir: str, headers: dict[str, str]) -> JobReport:
     counts = cleaning.cleaning_counts(raw).first()
-    cust_path = f"{out_dir.rstrip('/')}/customers"
-    lines_path = f"{out_dir.rstrip('/')}/lines"
+    run = csv_io.new_run_folder(out_dir)
+    cust_path = f"{run}/customers"
+    lines_path = f"{run}/lines"
     csv_io.export_customers(customers, cust_path, headers)
     csv_io.export_transactions(lines, lines_path, headers)
     return JobReport(
@@ -118,14 +120,14 @@ def _run(spark: SparkSession, raw: DataFrame, customers: DataFrame, lines: DataF
 
 
 def run_value_job(spark: SparkSession, tables_dir: str, out_dir: str) -> JobReport:
-    """Run the value job over ``tables_dir`` and write ``out_dir``/customers and /lines as CSV."""
+    """Run the value job over ``tables_dir``; write customers and lines as CSV in a new run folder of ``out_dir``."""
     raw = read_invoice_lines(spark, tables_dir)
     cust, lines = value_job(raw)
     return _run(spark, raw, cust, lines, False, out_dir, csv_io.VALUE_HEADERS)
 
 
 def run_scoring_job(spark: SparkSession, tables_dir: str, out_dir: str) -> JobReport:
-    """Run the scoring job over ``tables_dir`` and write ``out_dir``/customers and /lines as CSV."""
+    """Run the scoring job over ``tables_dir``; write customers and lines as CSV in a new run folder of ``out_dir``."""
     raw = read_invoice_lines(spark, tables_dir)
     cust, lines = scoring_job(raw)
     return _run(spark, raw, cust, lines, True, out_dir, csv_io.SCORING_HEADERS)

@@ -66,11 +66,12 @@ def scoring_job_feed_customers(spark: SparkSession, tables_dir: str) -> DataFram
 def run_partner_scoring_job(spark: SparkSession, tables_dir: str, out_dir: str) -> partner_feed.IngestReport:
     """Ingest the partner export, score its customers and write both outputs as CSV with headers."""
     text = read_feed_text(spark, tables_dir)
-    typed_path, bad_path = f"{out_dir.rstrip('/')}/typed", f"{out_dir.rstrip('/')}/quarantine"
+    run = csv_io.new_run_folder(out_dir)
+    typed_path, bad_path = f"{run}/typed", f"{run}/quarantine"
     report = partner_feed.ingest(text, typed_path, bad_path)
     cust, lines = jobs.scoring_job(spark.read.parquet(typed_path))
-    csv_io.export_customers(cust, f"{out_dir.rstrip('/')}/customers", csv_io.SCORING_HEADERS)
-    csv_io.export_transactions(lines, f"{out_dir.rstrip('/')}/lines", csv_io.SCORING_HEADERS)
+    csv_io.export_customers(cust, f"{run}/customers", csv_io.SCORING_HEADERS)
+    csv_io.export_transactions(lines, f"{run}/lines", csv_io.SCORING_HEADERS)
     return report
 
 

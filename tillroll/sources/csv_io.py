@@ -1,7 +1,10 @@
 """CSV reading and dashboard exports.
 
 Exports are UTF-8 CSV with a header, written by every task in parallel (one
-file per partition) and replacing earlier output. Spark's CSV writer needs
+file per partition). A job run writes into a fresh folder
+``run=<UTC time>-<id>`` under its output folder and never deletes anything:
+the newest run is the current output (``latest_run``), which replaces the
+earlier ones for readers. Spark's CSV writer needs
 ``escape='"'`` to write doubled quotes as spreadsheet tools expect, and an
 explicit timestamp format for TIMESTAMP_NTZ columns.
 
@@ -13,6 +16,9 @@ written as floats (``17850.0``) are read through a decimal.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,9 +41,6 @@ RAW_HEADER_COLUMNS = {
     "InvoiceDate": "invoice_date", "UnitPrice": "unit_price", "CustomerID": "customer_id", "Country": "country",
 }
 
-# Text that a spreadsheet export uses for a missing value.
-MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null"]
-
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
@@ -49,7 +52,7 @@ def _renamed(df: DataFrame, headers: dict[str, str] | None) -> DataFrame:
 
 def _write_csv(df: DataFrame, path: str, headers: dict[str, str] | None) -> None:
     (
-        _renamed(df, headers).write.mode("overwrite")
+        _renamed(df, headers).write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
@@ -58,13 +61,31 @@ def _write_csv(df: DataFrame, path: str, headers: dict[str, str] | None) -> None
     )
 
 
+def new_run_folder(out_dir: str) -> str:
+    """A fresh folder for one run's outputs; names sort by time."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{out_dir.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_run(spark: SparkSession, out_dir: str) -> str | None:
+    """The newest run folder under ``out_dir`` (the current output), or None."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    base = jvm.org.apache.hadoop.fs.Path(out_dir)
+    fs = base.getFileSystem(conf)
+    if not fs.exists(base):
+        return None
+    runs = sorted(str(st.getPath().getName()) for st in fs.listStatus(base) if str(st.getPath().getName()).startswith("run="))
+    return f"{out_dir.rstrip('/')}/{runs[-1]}" if runs else None
+
+
 def export_customers(cust: DataFrame, path: str, headers: dict[str, str] | None = None) -> None:
-    """Write the customer table as CSV with a header, replacing earlier output."""
+    """Write the customer table as CSV with a header into a new folder (fails if it exists)."""
     _write_csv(cust, path, headers)
 
 
 def export_transactions(tx: DataFrame, path: str, headers: dict[str, str] | None = None) -> None:
-    """Write labelled lines as CSV with a header, replacing earlier output."""
+    """Write labelled lines as CSV with a header into a new folder (fails if it exists)."""
     _write_csv(tx, path, headers)
 
 

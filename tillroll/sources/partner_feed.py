@@ -144,7 +144,7 @@ class IngestReport:
     quarantined: int
 
 
-def ingest(text: DataFrame, typed_path: str, quarantine_path: str, mode: str = "overwrite") -> IngestReport:
+def ingest(text: DataFrame, typed_path: str, quarantine_path: str, mode: str = "errorifexists") -> IngestReport:
     """Write typed rows and quarantined rows to two Parquet tables and count them.
 
     The counts come from the written tables (Parquet keeps row counts in the
