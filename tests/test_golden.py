@@ -122,3 +122,11 @@ def test_scoring_lines_keep_every_clean_line(raw):
     assert lines.count() == 9
     assert lines.where(F.col("value_tier").isNull() | F.col("status").isNull()).count() == 0
     assert cust.count() == 6
+
+
+def test_sales_trend_of_one_segment(raw):
+    _, lines = jobs.value_job(raw)
+    trend = kpis.sales_for_segment(lines, "segment", "Top 20% High-Value")
+    got = {r["month"]: r["sales"] for r in trend.collect()}
+    # customers 2 (two equal lines in December) and 5 (one line in January) are the top segment
+    assert got == {dt.date(2024, 12, 1): 80.0, dt.date(2024, 1, 1): 100.0}
