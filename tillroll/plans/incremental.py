@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 from tillroll.functions.columns import utc_date, whole_days, plus_days
 from tillroll.operators import cleaning, labels, rfm
 from tillroll.plans.jobs import VALUE_CUSTOMER_COLUMNS
-from tillroll.session import scratch_path
+from tillroll.session import materialize, scratch_path
 from tillroll.sources.tables import read_invoice_lines
 
 log = logging.getLogger(__name__)
@@ -147,6 +147,8 @@ class CustomerTableRefresh:
             (F.coalesce(F.col("p.monetary"), F.lit(0.0)) + F.coalesce(F.col("d.monetary"), F.lit(0.0))).alias("monetary"),
             (F.coalesce(F.col("p.lines"), F.lit(0)) + F.coalesce(F.col("d.lines"), F.lit(0))).alias("lines"),
         )
+        # the snapshot, the threshold and the write all read the merged totals: compute them once
+        merged = materialize(merged)
         out = f"{self.state}/customers/v={final.isoformat()}"
         self._label(merged).select(*TOTALS, *[c for c in VALUE_CUSTOMER_COLUMNS if c not in TOTALS]).write.mode(
             "overwrite"
