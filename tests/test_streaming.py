@@ -60,3 +60,20 @@ def test_sale_hour_cutoff_drops_only_late_lines(spark, tables):
     assert got.count() > 0
     assert got.agg(F.sum("lines")).first()[0] <= strict.count()
     assert got.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
+
+
+def test_dedup_stream_survives_a_restart(spark, tables):
+    from tillroll.streaming.sinks import BatchPartitionedTable
+
+    base = scratch_path(spark, "test-dedup-restart")
+    raw = read_invoice_lines(spark, tables)
+    day = utc_date("received_at")
+    days = raw.select(day.alias("d")).distinct().orderBy("d").collect()
+    cut = days[len(days) // 3]["d"]
+    sink = BatchPartitionedTable(f"{base}/sink")
+    land_in_arrival_order(raw.where(day < F.lit(cut)), f"{base}/landing", day, 30)
+    jobs.start_dedup_lines(read_landing(spark, f"{base}/landing", INVOICE_LINES_SCHEMA), sink, f"{base}/ck").awaitTermination()
+    land_in_arrival_order(raw.where(day >= F.lit(cut)), f"{base}/landing", day, 30)
+    jobs.start_dedup_lines(read_landing(spark, f"{base}/landing", INVOICE_LINES_SCHEMA), sink, f"{base}/ck").awaitTermination()
+    # every line once, with its first arrival, across the stop and restart
+    compare(sink.read(spark), jobs.DEDUP_LINES_SQL, tables)
