@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators: cleaning, RFM, quantiles, labels, joins, KPIs, profile, quality, history."""

@@ -1,0 +1 @@
+"""Jobs and reports over a folder of tables, each a function of (spark, tables_dir)."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs, arrival-order replay and idempotent sinks."""
