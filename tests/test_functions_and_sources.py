@@ -125,3 +125,13 @@ def test_salted_join_equals_plain_join(spark):
     plain = facts.join(dims.drop("lines"), "customer_id", "left").select("customer_id", "line", "label")
     assert salted.count() == 20000
     assert sorted(salted.collect()) == sorted(plain.collect())
+
+
+def test_cluster_conf_scales_shuffle_with_input():
+    from tillroll.session import cluster_conf
+
+    small = cluster_conf(10 << 30, executor_cores_total=64)
+    large = cluster_conf(100 << 40, executor_cores_total=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 128
+    assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
+    assert large["spark.sql.adaptive.enabled"] == "true"
