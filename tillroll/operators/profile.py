@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.columns import is_missing, nan_to_null, ntz_epoch_seconds, pct
+from tillroll.functions.columns import is_missing, pct
 from tillroll.operators.quantiles import exact_quantiles
 
 _FLOATING = (T.DoubleType, T.FloatType)
