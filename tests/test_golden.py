@@ -130,3 +130,14 @@ def test_sales_trend_of_one_segment(raw):
     got = {r["month"]: r["sales"] for r in trend.collect()}
     # customers 2 (two equal lines in December) and 5 (one line in January) are the top segment
     assert got == {dt.date(2024, 12, 1): 80.0, dt.date(2024, 1, 1): 100.0}
+
+
+def test_profile_report_sections(raw):
+    from tillroll.plans.reports import profile_report
+
+    report = profile_report(raw)
+    assert set(report) == {"shape", "preview", "null_counts", "missing_customer", "describe", "quantity_box",
+                           "returns", "top_customers"}
+    assert report["preview"].count() == 5
+    assert [r["customer_id"] for r in report["top_customers"].orderBy("position").collect()] == [5, 2, 1, 3, 4]
+    assert {r["column_name"]: r["missing"] for r in report["null_counts"].collect()}["customer_id"] == 1
