@@ -22,7 +22,7 @@ from tillroll.llm.tables import read_table, stored
 
 TABLES = 2
 #: Vectors compared at a time; buckets with more are split into parts of about this size.
-PART = 4096
+PART = 16_384
 #: Chance to meet a neighbour as far as the last wanted one, over all tables.
 RECALL = 0.97
 #: Vectors and queries from which the distance of the last wanted neighbour is measured.
@@ -81,16 +81,16 @@ class StableHash:
         return self._code(own + self.moves[order[:enough]])
 
 
-def _nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, int, float]]:
-    """The k nearest ids of each query, ties to the smaller id."""
+def _nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The k nearest ids of each query and their scores, ties to the smaller id."""
     rough = queries @ vectors.T
     rough[query_ids[:, None] == ids[None, :]] = -np.inf
     for row, query, name in zip(rough, queries, query_ids):
         edge = np.partition(row, -k)[-k] if len(row) > k else -np.inf
         near = np.flatnonzero((row >= edge - 1e-9 * max(1.0, abs(edge))) & (row > -np.inf)) if edge > -np.inf else np.flatnonzero(row > -np.inf)
         exact = (vectors[near] * query).sum(axis=1)  # the same sum for equal vectors, whatever lies around them
-        for j in np.lexsort((ids[near], -exact))[:k]:
-            yield int(name), int(ids[near][j]), float(exact[j])
+        best = np.lexsort((ids[near], -exact))[:k]
+        yield int(name), ids[near][best], exact[best]
 
 
 def fit_hash(vectors: DataFrame, k: int) -> StableHash:
@@ -167,24 +167,25 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, key: str = "ve
 
 
 def _compare(held: DataFrame, asked: DataFrame, keys: list[str], k: int) -> DataFrame:
-    """The k best candidates of each query within each group of ``keys``."""
+    """The k best candidates of each query within each group of ``keys``, as one row."""
 
     def within(candidates: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        found: list[tuple[int, int, float]] = []
+        found: list[tuple[int, np.ndarray, np.ndarray]] = []
         if len(candidates) and len(queries):
             x, ids = np.stack(candidates["vector"].to_numpy()), candidates["id"].to_numpy()
             for j in range(0, len(queries), 512):
                 part = queries.iloc[j : j + 512]
                 found += _nearest(ids, x, part["id"].to_numpy(), np.stack(part["vector"].to_numpy()), k)
-        return pd.DataFrame(found, columns=["query_id", "id", "score"]).astype({"query_id": "int64", "id": "int64", "score": "float64"})
+        return pd.DataFrame(found, columns=["query_id", "ids", "scores"]).astype({"query_id": "int64"})
 
     both = held.select(*keys, "id", "vector").groupBy(*keys).cogroup(asked.select(*keys, "id", "vector").groupBy(*keys))
-    return both.applyInPandas(within, "query_id long, id long, score double")
+    return both.applyInPandas(within, "query_id long, ids array<long>, scores array<double>")
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
     """Merge the candidates of all tables: each once, best first."""
-    order = F.slice(F.sort_array(F.collect_set(F.struct((-F.col("score")).alias("far"), "id"))), 1, k)
+    pairs = F.zip_with("scores", "ids", lambda score, id_: F.struct((-score).alias("far"), id_.alias("id")))
+    order = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list(pairs)))), 1, k)
     merged = found.groupBy("query_id").agg(order.alias("near")).select("query_id", F.posexplode("near").alias("at", "near"))
     return merged.select("query_id", (F.col("at") + 1).alias("rank"), F.col("near.id").alias("id"), (-F.col("near.far")).alias("score"))
 
