@@ -24,7 +24,7 @@ UNKNOWN = "und"
 SLOTS = 1 << 16
 GRAMS = (2, 3, 4)
 #: Bytes of a long text whose subwords are looked up at a time.
-STRIDE = 1 << 20
+STRIDE = 1 << 17
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 

@@ -28,7 +28,7 @@ from tillroll.llm.words import WordTokens
 Fillings = list[tuple[int, list[int]]]
 
 #: Token ids that a task holds before it packs what it has.
-HELD_TOKENS = 16_000_000
+HELD_TOKENS = 4_000_000
 #: Fillings tried beside each largest piece, and steps of the whole search.
 BRANCHES, STEPS = 4, 4_000
 SHIFT = 36
@@ -259,6 +259,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
         (-1 - F.col("first") - F.floor((F.col("rank") - F.col("low")) / F.col("n"))).alias("_into"),
         (F.col("shift") + F.pmod(F.col("rank") - F.col("low"), F.col("n")) * F.col("filled")).alias("_shift"),
     )
+    merged = stored(merged, "merged-sequences")  # mostly few: once their size is known, Spark need not shuffle the ids
     return pieces.join(merged, F.col("sequence") == F.col("_of"), "left").select(
         key, "piece", "start", "length", "ids",
         F.coalesce("_into", "sequence").alias("sequence_id"),

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable
 import regex
 
 #: Words that a task remembers. Twice as many can be held for a while.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 #: Characters on whose classes and lower case all Unicode versions agree, all of them in composed form.
 USUAL = "!-~¡-¬®-įı-ɏ"
 
