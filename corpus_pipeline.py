@@ -44,9 +44,10 @@ def identify_languages(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the document with the smallest number of each group of near copies."""
     rows = _numbered(docs)
-    groups = near_duplicates(rows, key="_row").join(rows.select("_row", "doc_id"), "_row")
+    groups = stored(near_duplicates(rows, key="_row").join(rows.select("_row", "doc_id"), "_row"), "groups")
     kept = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")).alias("kept"))
-    return rows.join(stored(kept.select("kept._row"), "kept"), "_row", "left_semi").select(*COLUMNS)
+    copies = groups.select("_row").join(stored(kept.select("kept._row"), "kept"), "_row", "left_anti")
+    return rows.join(stored(copies, "copies"), "_row", "left_anti").select(*COLUMNS)  # fewer rows than those that stay
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
