@@ -60,6 +60,25 @@ def test_incremental_refresh_restarts_and_matches_the_batch_job(spark, tables):
     assert again.run(raw) == 0
 
 
+def test_incremental_refresh_waits_for_the_end_of_a_day(spark, tables):
+    raw = read_invoice_lines(spark, tables)
+    days = [r["d"] for r in raw.select(F.to_date("received_at").alias("d")).distinct().orderBy("d").collect()]
+    refresh = incremental.CustomerTableRefresh(spark, scratch_path(spark, "test-midday"))
+    midday = raw.where(F.col("received_at") < F.lit(days[2]).cast("timestamp") + F.expr("INTERVAL 12 HOURS"))
+    refresh.run(midday, batches_per_merge=2, today=days[2])
+    assert refresh.committed() == days[:2]
+    refresh.run(raw.where(F.to_date("received_at") <= days[3]), today=days[3])
+    # a new process reads every committed date from the log
+    assert incremental.CustomerTableRefresh(spark, refresh.state).committed() == days[:3]
+    known = raw.where(F.to_date("received_at") <= days[2])
+    want = jobs.value_customers(jobs.cleaning.clean_lenient(known)).select(*jobs.VALUE_CUSTOMER_COLUMNS)
+    got = {r["customer_id"]: r for r in refresh.current().collect()}
+    assert len(got) == want.count()
+    for r in want.collect():
+        assert (r["recency"], r["frequency"], r["segment"]) == tuple(got[r["customer_id"]][c] for c in ("recency", "frequency", "segment"))
+        assert r["monetary"] == pytest.approx(got[r["customer_id"]]["monetary"])
+
+
 def test_churn_model_backtest_and_scores(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     row = churn_model.churn_model_backtest(spark, tables).first()
@@ -113,3 +132,7 @@ def test_kpi_card_fails_when_the_scoring_edges_repeat(spark):
     lines = jobs.shifted_strict_lines(raw)
     with pytest.raises(Exception, match="repeated"):
         kpis.kpi_card(lines, jobs.scoring_customers(lines)).collect()
+    scored = jobs.scoring_customers(lines)
+    for ask in (scored.count, scored.select("customer_id").collect, scored.select("status").collect):
+        with pytest.raises(Exception, match="repeated"):
+            ask()

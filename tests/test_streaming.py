@@ -54,6 +54,18 @@ def test_stream_reaches_the_batch_answer(spark, tables, name, sql):
     compare(getattr(jobs, name)(spark, tables), sql, tables)
 
 
+def test_arrival_order_holds_when_a_period_has_many_files(spark, tables):
+    path = scratch_path(spark, "test-many-files")
+    read_invoice_lines(spark, tables).repartition(40).write.parquet(f"{path}/invoice_lines.parquet")
+    cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")  # each file is read, and landed, by a task of its own
+    try:
+        compare(jobs.stream_arrival_kpis(spark, path), jobs.ARRIVAL_KPIS_SQL, tables)
+        compare(jobs.stream_dedup_lines(spark, path), jobs.DEDUP_LINES_SQL, tables)
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", cost)
+
+
 def test_sale_hour_cutoff_drops_only_late_lines(spark, tables):
     got = jobs.stream_sale_hour_sales_cutoff(spark, tables)
     strict = cleaning.clean_strict(read_invoice_lines(spark, tables))

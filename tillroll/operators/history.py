@@ -51,13 +51,17 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
     )
 
 
-def monthly_churn_series(lines: DataFrame, days: int = CHURN_DAYS, max_months: int = 4096) -> DataFrame:
+#: Months from year 1 to 9999.
+CALENDAR_MONTHS = 12 * 9999
+
+
+def monthly_churn_series(lines: DataFrame, days: int = CHURN_DAYS, max_months: int = CALENDAR_MONTHS) -> DataFrame:
     """Per month M from the first to the last month with a line: customers, churned, churn rate at M's end.
 
     At M, only lines before the first day of M+1 count; the snapshot is their
     latest time plus 24 hours and a customer has churned when their latest
     purchase is more than ``days`` whole days before it. ``max_months`` bounds
-    the span of months (a calendar span, not a data volume).
+    the span of months; the default covers every date that Spark has.
     """
     # one row per (customer, active month) with the latest purchase in that month
     cm = lines.groupBy("customer_id", month_start("invoice_ts").alias("month")).agg(F.max("invoice_ts").alias("last_ts"))

@@ -74,7 +74,7 @@ def weekday_hour_sales(lines: DataFrame) -> DataFrame:
 
 def quarterly_sales(lines: DataFrame) -> DataFrame:
     """Revenue, distinct invoices and revenue share per calendar quarter."""
-    total = lines.agg(F.sum("sales")).scalar()
+    total = F.sum("sales").over(Window.partitionBy())  # over a row for each quarter
     return (
         lines.groupBy(quarter_start("invoice_ts").alias("quarter"))
         .agg(F.sum("sales").alias("sales"), F.count_distinct("invoice_no").alias("orders"))
@@ -91,7 +91,7 @@ def churn_rate(cust: DataFrame) -> DataFrame:
 
 def status_mix(cust: DataFrame) -> DataFrame:
     """Customers and share per status."""
-    total = cust.agg(F.count(F.lit(1))).scalar()
+    total = F.sum("customers").over(Window.partitionBy())  # over a row for each status
     return cust.groupBy("status").agg(F.count(F.lit(1)).alias("customers")).withColumn(
         "share_pct", pct(F.col("customers"), total)
     )
@@ -117,13 +117,12 @@ def top_products(lines: DataFrame, k: int = 10) -> DataFrame:
 
 def top_markets(lines: DataFrame, k: int = 10) -> DataFrame:
     """The k countries with most revenue; ties by name, null last."""
-    total = lines.agg(F.sum("sales")).scalar()
     per_country = lines.groupBy("country").agg(
         F.sum("sales").alias("revenue"), F.count_distinct("customer_id").alias("customers")
-    )
+    ).withColumn("_total", F.sum("revenue").over(Window.partitionBy()))  # over a row for each country
     order = [F.desc("revenue"), F.asc_nulls_last("country")]
     top = _positions(per_country.orderBy(*order).limit(k), *order)
-    return top.select("position", "country", "revenue", "customers", pct(F.col("revenue"), total).alias("share_pct"))
+    return top.select("position", "country", "revenue", "customers", pct(F.col("revenue"), F.col("_total")).alias("share_pct"))
 
 
 def tier_revenue_share(cust: DataFrame) -> DataFrame:

@@ -86,10 +86,12 @@ def with_scores(cust: DataFrame, duplicates: str = "raise", tier: bool = True) -
     r_score = (F.lit(6) - r_bin).cast("int")
     m_score = m_bin
     if duplicates == "raise":
-        bad_r = repeated_edges(r_edges)
-        bad_m = repeated_edges(m_edges)
-        r_score = F.when(bad_r, F.raise_error(F.lit("repeated recency quintile edges; use duplicates='keep'"))).otherwise(r_score).cast("int")
-        m_score = F.when(bad_m, F.raise_error(F.lit("repeated monetary quintile edges; use duplicates='keep'"))).otherwise(m_score).cast("int")
+        # a filter is never pruned, so the job fails whichever columns are asked for
+        out = out.where(
+            F.when(repeated_edges(r_edges), F.raise_error(F.lit("repeated recency quintile edges; use duplicates='keep'")).cast("boolean"))
+            .when(repeated_edges(m_edges), F.raise_error(F.lit("repeated monetary quintile edges; use duplicates='keep'")).cast("boolean"))
+            .otherwise(True)
+        )
     out = (
         out.withColumn("r_score", r_score)
         .withColumn("f_score", rank_bin(F.col("_freq_rank"), n))
@@ -97,10 +99,7 @@ def with_scores(cust: DataFrame, duplicates: str = "raise", tier: bool = True) -
         .drop("_freq_rank")
     )
     if tier:
-        value_tier = F.when(F.col("monetary") >= m_edges[4], HIGH_VALUE).otherwise(STANDARD)
-        if duplicates == "raise":
-            value_tier = F.when(bad_r | bad_m, F.raise_error(F.lit("repeated quintile edges"))).otherwise(value_tier)
-        out = out.withColumn("value_tier", value_tier)
+        out = out.withColumn("value_tier", F.when(F.col("monetary") >= m_edges[4], HIGH_VALUE).otherwise(STANDARD))
     return out.drop("_edges")
 
 

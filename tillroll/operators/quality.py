@@ -10,7 +10,7 @@ lines are reduced to one row per stock code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import fold_text, month_start, nan_to_null, ntz_epoch_micros, pct, ratio
@@ -143,7 +143,7 @@ def category_sales(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     per_code = lines.groupBy("stock_code").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), F.sum("sales").alias("revenue")
     )
-    total = lines.agg(F.sum("sales")).scalar()
+    total = F.sum("revenue").over(Window.partitionBy())  # over a row for each category
     joined = per_code.join(catalog.select("stock_code", "category"), "stock_code", "left")
     return joined.groupBy("category").agg(
         F.sum("lines").alias("lines"),

@@ -36,7 +36,7 @@ def customer_totals(lines: DataFrame) -> DataFrame:
     return per_invoice(lines).groupBy("customer_id").agg(
         F.max("last_ts").alias("last_ts"),
         F.min("first_ts").alias("first_ts"),
-        F.count(F.lit(1)).alias("frequency"),
+        F.count("invoice_no").alias("frequency"),
         F.coalesce(F.sum("sales"), F.lit(0.0)).alias("monetary"),
         F.sum("lines").alias("lines"),
     )

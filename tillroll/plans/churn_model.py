@@ -134,7 +134,7 @@ def churn_model_backtest(spark: SparkSession, tables_dir: str, model_path: str |
     model.write().overwrite().save(model_path)
     log.info("churn model saved to %s", model_path)
     scored = model.transform(test)
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC", numBins=0)
     auc = evaluator.evaluate(scored) if test.select("label").distinct().count() == 2 else None
     cutoff = _cutoff(lines)
     summary = data.agg(
@@ -152,7 +152,7 @@ def churn_risk_scores(spark: SparkSession, tables_dir: str, model: PipelineModel
     """Probability of no purchase in the next 90 days for every customer of the strict lines."""
     lines = _strict_lines(spark, tables_dir)
     if model is None:
-        model = pipeline().fit(training_set(lines))
+        model = pipeline().fit(materialize(training_set(lines)))
     snapshot = plus_days(lines.agg(F.max("invoice_ts")).scalar(), 1)
     current = features_at(lines, snapshot)
     return model.transform(current).select(

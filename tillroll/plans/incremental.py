@@ -77,8 +77,8 @@ class CustomerTableRefresh:
             if not self._exists(f"{self.state}/commits"):
                 self._committed = []
             else:
-                rows = self.spark.read.parquet(f"{self.state}/commits").select("batch").distinct().orderBy("batch").collect()
-                self._committed = [r["batch"] for r in rows]
+                rows = self.spark.read.parquet(f"{self.state}/commits").select("day").distinct().orderBy("day").collect()
+                self._committed = [r["day"] for r in rows]
         return list(self._committed)
 
     def current(self) -> DataFrame:
@@ -154,21 +154,27 @@ class CustomerTableRefresh:
             "overwrite"
         ).parquet(out)
         # the marker is written last: only now are these batches committed
-        self.spark.createDataFrame([(d,) for d in dates], "batch date").write.mode("overwrite").parquet(
+        self.spark.createDataFrame([(d,) for d in dates], "day date").write.mode("overwrite").parquet(
             f"{self.state}/commits/batch={final.isoformat()}"
         )
         self._committed = sorted(set(self.committed()) | set(dates))
         log.info("committed batches %s .. %s", first, final)
 
-    def run(self, raw: DataFrame, batches_per_merge: int = 1, max_merges: int | None = None) -> int:
+    def run(self, raw: DataFrame, batches_per_merge: int = 1, max_merges: int | None = None,
+            today: dt.date | None = None) -> int:
         """Merge every pending batch of ``raw`` in date order; returns the number of merges done.
 
+        A date is a batch once it has ended. Lines of ``today`` (by default
+        the current UTC date) stay pending until then, since more can arrive.
+
         ``max_merges`` stops early (as a crash or a scheduled stop would);
         the next run resumes after the last committed batch.
         """
         dates = [r["d"] for r in raw.select(utc_date("received_at").alias("d")).distinct().orderBy("d").collect()]
-        done = set(self.committed())
-        pending = [d for d in dates if d not in done and (not done or d > max(done))]
+        done, today = set(self.committed()), today or dt.datetime.now(dt.timezone.utc).date()
+        pending = [d for d in dates if d not in done and d < today]
+        if done and pending and pending[0] < max(done):
+            raise ValueError(f"lines received on {pending[0]} turned up after {max(done)} was committed")
         merges = 0
         for i in range(0, len(pending), batches_per_merge):
             if max_merges is not None and merges >= max_merges:

@@ -68,14 +68,18 @@ def new_run_folder(out_dir: str) -> str:
 
 
 def latest_run(spark: SparkSession, out_dir: str) -> str | None:
-    """The newest run folder under ``out_dir`` (the current output), or None."""
+    """The newest complete run folder under ``out_dir`` (the current output), or None.
+
+    A run writes its lines last, so it is complete once that table is.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     base = jvm.org.apache.hadoop.fs.Path(out_dir)
     fs = base.getFileSystem(conf)
     if not fs.exists(base):
         return None
-    runs = sorted(str(st.getPath().getName()) for st in fs.listStatus(base) if str(st.getPath().getName()).startswith("run="))
+    done = lambda run: fs.exists(jvm.org.apache.hadoop.fs.Path(run, "lines/_SUCCESS"))
+    runs = sorted(st.getPath().getName() for st in fs.listStatus(base) if st.getPath().getName().startswith("run=") and done(st.getPath()))
     return f"{out_dir.rstrip('/')}/{runs[-1]}" if runs else None
 
 

@@ -32,11 +32,11 @@ TYPED_COLUMNS = [
     "unit_price", "customer_id", "country",
 ]
 
-_QUANTITY_RE = r"^-?[0-9]+$"
-_US_DATE_RE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
-_ISO_DATE_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-_PRICE_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_CUSTOMER_RE = r"^[+-]?[0-9]+(\.0*)?$"
+_QUANTITY_RE = r"^-?[0-9]+\z"
+_US_DATE_RE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
+_ISO_DATE_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+_PRICE_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_CUSTOMER_RE = r"^[+-]?[0-9]+(\.0*)?\z"
 _PRICE_MISSING = ["", "NaN"]
 _CUSTOMER_MISSING = ["", "NA"]
 
@@ -147,15 +147,14 @@ class IngestReport:
 def ingest(text: DataFrame, typed_path: str, quarantine_path: str, mode: str = "errorifexists") -> IngestReport:
     """Write typed rows and quarantined rows to two Parquet tables and count them.
 
-    The counts come from the written tables (Parquet keeps row counts in the
-    file footers), not from a third pass over the text.
+    Rows read are counted from the input, so a lost row shows in the report.
     """
     spark = text.sparkSession
     typed_lines(text).write.mode(mode).parquet(typed_path)
     quarantine(text).write.mode(mode).parquet(quarantine_path)
     kept = spark.read.parquet(typed_path).count()
     bad = spark.read.parquet(quarantine_path).count()
-    return IngestReport(read=kept + bad, kept=kept, quarantined=bad)
+    return IngestReport(read=text.count(), kept=kept, quarantined=bad)
 
 
 # DuckDB SQL of the parsing rules over a view named invoice_feed_text.

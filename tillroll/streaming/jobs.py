@@ -25,11 +25,11 @@ from tillroll.operators.quality import LINE_KEY
 from tillroll.session import scratch_path
 from tillroll.sources import partner_feed
 from tillroll.sources.tables import FEED_TEXT_SCHEMA, INVOICE_LINES_SCHEMA, LINE_COLUMNS, read_feed_text, read_invoice_lines
-from tillroll.streaming.replay import land_in_arrival_order, read_landing
+from tillroll.streaming.replay import read_landing, replay
 from tillroll.streaming.sinks import BatchPartitionedTable, UpdateLog, VersionedTable
 
 AVAILABLE_NOW = {"availableNow": True}
-REPLAY_CHUNK_DAYS = 30
+REPLAY_CHUNK_DAYS = 90
 
 
 # ---------------------------------------------------------------- transformations
@@ -240,21 +240,14 @@ def start_partner_feed_ingest(stream: DataFrame, typed: BatchPartitionedTable, q
 # ---------------------------------------------------------------- reports
 
 
-def _replay_lines(spark: SparkSession, tables_dir: str, base: str, chunk_days: int = REPLAY_CHUNK_DAYS) -> DataFrame:
-    landing = f"{base}/landing"
-    land_in_arrival_order(read_invoice_lines(spark, tables_dir), landing, utc_date("received_at"), chunk_days)
-    return read_landing(spark, landing, INVOICE_LINES_SCHEMA)
-
-
-def _await(queries) -> None:
-    for q in queries if isinstance(queries, list) else [queries]:
-        q.awaitTermination()
+def _replay_lines(spark: SparkSession, tables_dir: str, base: str, start) -> None:
+    replay(read_invoice_lines(spark, tables_dir), f"{base}/landing", utc_date("received_at"), start, REPLAY_CHUNK_DAYS)
 
 
 def stream_clean_lines_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the lines, append strict clean lines to a Parquet sink, return the sink."""
     base = scratch_path(spark, "stream-clean-lines")
-    _await(start_clean_lines_sink(_replay_lines(spark, tables_dir, base), f"{base}/sink", f"{base}/checkpoint"))
+    _replay_lines(spark, tables_dir, base, lambda lines: start_clean_lines_sink(lines, f"{base}/sink", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/sink")
 
 
@@ -262,14 +255,14 @@ def stream_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the lines and keep running totals per sale date; return the latest totals."""
     base = scratch_path(spark, "stream-daily-sales")
     totals, orders = VersionedTable(f"{base}/totals"), VersionedTable(f"{base}/orders")
-    _await(start_daily_sales(_replay_lines(spark, tables_dir, base), totals, orders, f"{base}/checkpoint"))
+    _replay_lines(spark, tables_dir, base, lambda lines: start_daily_sales(lines, totals, orders, f"{base}/checkpoint"))
     return totals.read(spark).join(orders.read(spark), "day").select("day", "sales", "orders", "lines")
 
 
 def stream_arrival_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the lines, emit closed arrival hours, and flush the last open hour at the end of input."""
     base = scratch_path(spark, "stream-arrival-kpis")
-    _await(start_arrival_kpis(_replay_lines(spark, tables_dir, base), f"{base}/sink", f"{base}/checkpoint"))
+    _replay_lines(spark, tables_dir, base, lambda lines: start_arrival_kpis(lines, f"{base}/sink", f"{base}/checkpoint"))
     emitted = _kpi_rows(spark.read.parquet(f"{base}/sink/totals"), spark.read.parquet(f"{base}/sink/orders"))
     return emitted.unionByName(_open_arrival_windows(spark, f"{base}/landing", emitted))
 
@@ -288,7 +281,7 @@ def _open_arrival_windows(spark: SparkSession, landing: str, emitted: DataFrame)
 def stream_sale_hour_sales_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the lines and emit hourly sales by sale time, dropping lines more than 2 hours late."""
     base = scratch_path(spark, "stream-sale-hour")
-    _await(start_sale_hour_sales(_replay_lines(spark, tables_dir, base), f"{base}/sink", f"{base}/checkpoint"))
+    _replay_lines(spark, tables_dir, base, lambda lines: start_sale_hour_sales(lines, f"{base}/sink", f"{base}/checkpoint"))
     totals = spark.read.parquet(f"{base}/sink/totals")
     orders = spark.read.parquet(f"{base}/sink/orders")
     return totals.join(orders, "window_start").select("window_start", "window_end", "sales", "orders", "lines")
@@ -298,7 +291,7 @@ def stream_customer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the lines and keep per-customer totals in streaming state; return the current totals."""
     base = scratch_path(spark, "stream-customer-totals")
     spend, orders = UpdateLog(f"{base}/spend", "customer_id"), UpdateLog(f"{base}/orders", "customer_id")
-    _await(start_customer_totals(_replay_lines(spark, tables_dir, base), spend, orders, f"{base}/checkpoint"))
+    _replay_lines(spark, tables_dir, base, lambda lines: start_customer_totals(lines, spend, orders, f"{base}/checkpoint"))
     return orders.read(spark).join(spend.read(spark), "customer_id").select(
         "customer_id", "frequency", "monetary", "first_purchase", "last_purchase"
     )
@@ -308,7 +301,7 @@ def stream_dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the lines and keep each line's first arrival; return the deduplicated table."""
     base = scratch_path(spark, "stream-dedup")
     sink = BatchPartitionedTable(f"{base}/sink")
-    _await(start_dedup_lines(_replay_lines(spark, tables_dir, base), sink, f"{base}/checkpoint"))
+    _replay_lines(spark, tables_dir, base, lambda lines: start_dedup_lines(lines, sink, f"{base}/checkpoint"))
     return sink.read(spark).select(*LINE_COLUMNS)
 
 
@@ -319,9 +312,9 @@ def stream_partner_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFram
     text = read_feed_text(spark, tables_dir)
     # every record of a source file lands in the same file, so each source file is loaded in one batch
     text.repartition("source_file").write.parquet(landing)
-    stream = spark.readStream.schema(FEED_TEXT_SCHEMA).option("maxFilesPerTrigger", 4).parquet(landing)
+    stream = read_landing(spark, landing, FEED_TEXT_SCHEMA)
     typed, bad = BatchPartitionedTable(f"{base}/typed"), BatchPartitionedTable(f"{base}/quarantine")
-    _await(start_partner_feed_ingest(stream, typed, bad, f"{base}/checkpoint"))
+    start_partner_feed_ingest(stream, typed, bad, f"{base}/checkpoint").awaitTermination()
     return typed.read(spark).select(*partner_feed.TYPED_COLUMNS)
 
 
