@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tillroll.llm.tables import read_table
+from tillroll.llm.tables import in_small_batches, read_table
 
 K1, B = 1.2, 0.75
 #: Items in one index. More items make more indexes, and every passage queries each of them.
@@ -133,7 +133,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
                 hits = [(name.as_py(), *leak) for name, value in zip(*batch.columns) for leak in index.leaks(value.as_py())]
                 yield pa.RecordBatch.from_arrays([pa.array([h[k] for h in hits], f.type) for k, f in enumerate(arrow)], schema=arrow)
 
-        hits = docs.select(F.col(key), F.col(text)).mapInArrow(search, schema)
+        hits = in_small_batches(docs).select(F.col(key), F.col(text)).mapInArrow(search, schema)
         found = hits if found is None else found.union(hits)
     return found
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import read_table
+from tillroll.llm.tables import in_small_batches, read_table
 
 #: Language of texts that are null or have no letter.
 UNKNOWN = "und"
@@ -149,7 +149,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
         for texts in batches:
             yield pd.DataFrame([model.predict(t) for t in texts], columns=["lang", "score"])
 
-    found = docs.withColumn("_found", predict(text))
+    found = in_small_batches(docs).withColumn("_found", predict(text))
     return found.withColumns({
         "lang_pred": F.col("_found.lang"),
         "lang_score": F.col("_found.score"),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tillroll.llm.tables import bucket_count, read_table, stored, with_position
+from tillroll.llm.tables import bucket_count, in_small_batches, read_table, stored, with_position
 from tillroll.llm.words import WordTokens
 
 #: Times how many equal sequences are filled with which lengths, largest first.
@@ -220,7 +220,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
         yield from flush(True)
 
     key_type = to_arrow_type(docs.schema[key].dataType)
-    return docs.select(F.col(key), F.col(text)).mapInArrow(pack, schema)
+    return in_small_batches(docs).select(F.col(key), F.col(text)).mapInArrow(pack, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import read_table
+from tillroll.llm.tables import in_small_batches, read_table
 
 #: Kinds whose confirmed spans always count, in the order of the result. Others need MIN_SCORE.
 ALWAYS = ("email", "ip", "card", "phone")
@@ -130,7 +130,7 @@ def with_spans(docs: DataFrame, text: str = "text", name: str = "private_spans")
     def spans(texts: pa.Array) -> pa.Array:
         return pa.array([find_spans(t.as_py()) for t in texts], kind)
 
-    return docs.withColumn(name, spans(text))
+    return in_small_batches(docs).withColumn(name, spans(text))
 
 
 def with_masked_text(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -140,7 +140,7 @@ def with_masked_text(docs: DataFrame, text: str = "text") -> DataFrame:
     def masked(texts: pa.Array) -> pa.Array:
         return pa.array([mask_spans(t.as_py()) for t in texts], pa.string())
 
-    return docs.withColumn(text, masked(text))
+    return in_small_batches(docs).withColumn(text, masked(text))
 
 
 def _listed(spans: Column) -> Column:

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import connected_components, read_table
+from tillroll.llm.tables import connected_components, in_small_batches, read_table
 from tillroll.session import materialize
 
 BITS = 64
@@ -56,7 +56,7 @@ def with_fingerprint(docs: DataFrame, words: int = 3, text: str = "text", name:
         for texts in batches:
             yield pd.Series(np.array([fingerprint(t, words) for t in texts], np.uint64).view(np.int64))
 
-    return docs.withColumn(name, simhash(text))
+    return in_small_batches(docs).withColumn(name, simhash(text))
 
 
 def _block_masks(blocks: int, distance: int) -> list[tuple[int, list[int]]]:

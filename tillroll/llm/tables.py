@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tillroll.session import materialize, scratch_path
 
+TEXT_ROWS = 500
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared scratch folder and read it back.
@@ -22,6 +24,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, with the session set to pass ``TEXT_ROWS`` rows at a time to Python.
+
+    Texts vary from a word to a book. With the default of 10,000 rows a
+    Python worker needs more than twice the memory, for no gain in speed.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXT_ROWS)
+    return docs
+
+
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """The Parquet table ``name`` in the folder ``tables``."""
     return spark.read.parquet(f"{tables}/{name}.parquet")

@@ -18,7 +18,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import read_table
+from tillroll.llm.tables import in_small_batches, read_table
 from tillroll.llm.words import REMEMBERED, USUAL, Memory, byte_letters
 
 #: Bytes of a word's beginning whose counts are kept for other words that begin alike.
@@ -156,7 +156,7 @@ def with_prefix_counts(docs: DataFrame, tokenizer: str, text: str = "text") -> D
         totals = [int(np.frombuffer(s, np.int8).sum(dtype=np.int64)) for s in steps]
         return pa.StructArray.from_arrays([pa.array(totals, pa.int64()), pa.array(steps, pa.binary())], ["n_tokens", "token_steps"])
 
-    return docs.withColumn("_counted", counted(text)).withColumns({"n_tokens": F.col("_counted.n_tokens"), "token_steps": F.col("_counted.token_steps")}).drop("_counted")
+    return in_small_batches(docs).withColumn("_counted", counted(text)).withColumns({"n_tokens": F.col("_counted.n_tokens"), "token_steps": F.col("_counted.token_steps")}).drop("_counted")
 
 
 def document_token_counts(spark: SparkSession, tables: str, limit: int = 512) -> DataFrame:
