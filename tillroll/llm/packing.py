@@ -28,7 +28,9 @@ from tillroll.llm.words import WordTokens
 Fillings = list[tuple[int, list[int]]]
 
 #: Token ids that a task holds before it packs what it has.
-HELD_TOKENS = 4_000_000
+HELD_TOKENS = 1_000_000
+#: Pieces, of up to a whole sequence each, that a task returns at a time.
+PIECES = 250
 #: Fillings tried beside each largest piece, and steps of the whole search.
 BRANCHES, STEPS = 4, 4_000
 SHIFT = 36
@@ -171,8 +173,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
         words, at, held, tokens = WordTokens(tokenizer), TaskContext.get().partitionId() << SHIFT, {}, 0
 
         def rows(found: list[tuple]) -> Iterator[pa.RecordBatch]:
-            for k in range(0, len(found), 2000):
-                part = found[k : k + 2000]
+            for k in range(0, len(found), PIECES):
+                part = found[k : k + PIECES]
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), arrow)], schema=arrow)
 
         def flush(last: bool) -> Iterator[pa.RecordBatch]:
@@ -208,7 +210,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
                     if len(part) == 4 * capacity:
                         full.append((*row, at, 0, capacity))
                         at += 1
-                        if len(full) == 2000:
+                        if len(full) == PIECES:
                             yield from rows(full)
                             full = []
                     else:

@@ -71,7 +71,7 @@ class WordTokens:
         self.usual = regex.compile(f"[{USUAL}]*+")
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.letters = {b: c for c, b in byte_letters().items()}
-        self.pieces = Memory(self._piece)
+        self.pieces = Memory(self._piece, REMEMBERED // 2)
         self.words = Memory(self._word)
 
     def _piece(self, piece: str) -> bytes:
