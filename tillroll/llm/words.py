@@ -71,15 +71,20 @@ class WordTokens:
         self.usual = regex.compile(f"[{USUAL}]*+")
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.letters = {b: c for c, b in byte_letters().items()}
+        self.tokenize = self.tokenizer.model.tokenize
         self.pieces = Memory(self._piece, REMEMBERED // 2)
         self.words = Memory(self._word)
 
     def _piece(self, piece: str) -> bytes:
-        found = self.tokenizer.model.tokenize("".join(map(self.letters.__getitem__, piece.encode())))
+        if not piece.isascii():  # visible ASCII characters stand for themselves
+            piece = "".join(map(self.letters.__getitem__, piece.encode()))
+        found = self.tokenize(piece)
         return struct.pack(f"<{len(found)}I", *[t.id for t in found])
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode()
+        if text.isascii() and text.isalpha():
+            return self._piece(text.lower())
         if self.usual.fullmatch(text) and not ("<" in text and any(s in text for s in self.special)):
             return b"".join(self.pieces.all(self.parts.findall(text.lower())))
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
