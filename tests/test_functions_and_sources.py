@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions.columns import shift_calendar, utc_date, whole_days
 from tillroll.functions.search import with_count_below
+from tillroll.operators.history import monthly_churn_series
 from tillroll.operators.joins import attach_by_key
 from tillroll.sources import csv_io, partner_feed
 from tillroll.sources.tables import FEED_TEXT_SCHEMA
@@ -135,3 +136,16 @@ def test_cluster_conf_scales_shuffle_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 128
     assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
     assert large["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_partner_fields_refuse_a_trailing_line_break(spark):
+    row = spark.createDataFrame([("12\n", "1.5\n", "17\n", "1/2/2011 3:04\n")], "q string, p string, c string, d string")
+    got = row.select(partner_feed.parse_quantity(F.col("q")), partner_feed.parse_price(F.col("p")),
+                     partner_feed.parse_customer_id(F.col("c")), partner_feed.parse_invoice_ts(F.col("d"))).first()
+    assert list(got) == [None] * 4
+
+
+def test_churn_series_over_many_centuries(spark):
+    rows = [(1, dt.datetime(1100, 1, 5)), (2, dt.datetime(1100, 2, 5)), (3, dt.datetime(2024, 1, 5))]
+    last = monthly_churn_series(spark.createDataFrame(rows, "customer_id long, invoice_ts timestamp_ntz")).orderBy(F.desc("month")).first()
+    assert (last["customers"], last["churned"]) == (3, 2)

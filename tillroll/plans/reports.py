@@ -1,7 +1,8 @@
 """Reports over a folder of tables: each function takes (spark, tables_dir).
 
 These compose the operators into the tables a dashboard or an analyst reads.
-Each returns a lazy DataFrame; nothing runs until the caller acts on it.
+Each returns a DataFrame. Some run jobs while the plan is built, to store
+customer totals that several steps read.
 
 Conventions used throughout:
 
