@@ -50,8 +50,8 @@ class PrefixCounter:
         # the same merges in a form that encodes a short piece without further overhead
         self.encode_piece = tiktoken.Encoding("pieces", pat_str=r"\S+|\s+", mergeable_ranks=self.tokens, special_tokens={})._core_bpe.encode_single_piece
         self.pairs: dict[tuple[bytes, bytes], bool] = {}
-        self.stems = Memory(lambda stem: self._extend(stem, [b""], [0]), REMEMBERED // 4)
-        self.steps = Memory(self._word_steps)
+        self.stems = Memory(REMEMBERED // 4)
+        self.steps = Memory()
         self.cut = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
 
     def _joins(self, a: bytes, b: bytes) -> bool:
@@ -65,9 +65,12 @@ class PrefixCounter:
 
     def word_counts(self, word: bytes) -> list[int]:
         """Token counts at every byte prefix of one word, from 1 byte on."""
-        last, counts = self.stems.all((word[:STEM],))[0] if len(word) > STEM else ([b""], [0])
+        last, counts = self.stems.all((word[:STEM],), self._stem)[0] if len(word) > STEM else ([b""], [0])
         return self._extend(word, list(last), list(counts))[1][1:]
 
+    def _stem(self, stem: bytes) -> tuple[list[bytes], list[int]]:
+        return self._extend(stem, [b""], [0])
+
     def _extend(self, word: bytes, last: list[bytes], counts: list[int]) -> tuple[list[bytes], list[int]]:
         """Go on from the prefixes of ``word`` whose last tokens and counts are known to all of them."""
         tokens, pairs = self.tokens, self.pairs
@@ -96,7 +99,7 @@ class PrefixCounter:
             words = _WORDS.findall(text)
         else:
             words = [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-        return self.steps.all(words)
+        return self.steps.all(words, self._word_steps)
 
     def prefix_steps(self, text: str | None) -> bytes:
         """Change of the token count at each code point of ``text``, as signed bytes.

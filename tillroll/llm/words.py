@@ -15,13 +15,18 @@ USUAL = "!-~¡-¬®-įı-ɏ"
 
 
 class Memory:
-    """Results of ``make`` for recent keys: when it is full, the less recent half is dropped."""
+    """Results for recent keys: when it is full, the less recent half is dropped."""
 
-    def __init__(self, make: Callable, size: int = REMEMBERED):
-        self.make, self.size, self.recent, self.before = make, size, {}, {}
+    def __init__(self, size: int = REMEMBERED):
+        self.size, self.recent, self.before = size, {}, {}
 
-    def all(self, keys: Iterable) -> list:
-        """The result for each of ``keys``, in their order."""
+    def all(self, keys: Iterable, make: Callable) -> list:
+        """The result of ``make`` for each of ``keys``, in their order.
+
+        ``make`` is not kept: as a method of the memory's owner it would tie
+        both into a cycle, and the next task would start with the words of the
+        last one still held.
+        """
         recent = self.recent
         try:
             return [recent[k] for k in keys]
@@ -34,7 +39,7 @@ class Memory:
         before = self.before
         for k in missing:
             known = before.get(k)
-            recent[k] = self.make(k) if known is None else known
+            recent[k] = make(k) if known is None else known
         return [recent[k] for k in keys]
 
 
@@ -72,8 +77,8 @@ class WordTokens:
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.letters = {b: c for c, b in byte_letters().items()}
         self.tokenize = self.tokenizer.model.tokenize
-        self.pieces = Memory(self._piece, REMEMBERED // 2)
-        self.words = Memory(self._word)
+        self.pieces = Memory(REMEMBERED // 2)
+        self.words = Memory()
 
     def _piece(self, piece: str) -> bytes:
         if not piece.isascii():  # visible ASCII characters stand for themselves
@@ -86,10 +91,10 @@ class WordTokens:
         if text.isascii() and text.isalpha():
             return self._piece(text.lower())
         if self.usual.fullmatch(text) and not ("<" in text and any(s in text for s in self.special)):
-            return b"".join(self.pieces.all(self.parts.findall(text.lower())))
+            return b"".join(self.pieces.all(self.parts.findall(text.lower()), self._piece))
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
-        return b"".join(self.words.all(text.encode().split()))
+        return b"".join(self.words.all(text.encode().split(), self._word))
