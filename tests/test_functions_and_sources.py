@@ -116,13 +116,21 @@ def test_exports_round_trip(spark):
     assert back["InvoiceDate"] == "2024-01-02 03:04:05.000006" and back["Monetary"] == "1.5"
 
 
+def test_exported_texts_read_back_unchanged(spark):
+    texts = ["  outer spaces ", "two\nlines", "carriage\r\nreturn", 'a "quoted" word', "back\\slash\\", "a,b", "", None, "NA", "#1", "'"]
+    df = spark.createDataFrame(list(enumerate(texts)), "customer_id long, description string")
+    out = tempfile.mkdtemp(prefix="tillroll-export-") + "/lines"
+    csv_io.export_transactions(df, out, csv_io.VALUE_HEADERS)
+    assert [r["description"] for r in csv_io.read_export(spark, out, df.schema).orderBy("customer_id").collect()] == texts
+
+
 def test_salted_join_equals_plain_join(spark):
     facts = spark.range(0, 20000).select(
         F.when(F.col("id") % 3 == 0, F.lit(99001)).otherwise(F.col("id") % 50).alias("customer_id"),
         F.col("id").alias("line"),
     )
     dims = facts.groupBy("customer_id").agg(F.count(F.lit(1)).alias("lines")).withColumn("label", F.col("customer_id") * 2)
-    salted = attach_by_key(facts, dims, "customer_id", "lines", hot_share=0.05, rows_per_task=500)
+    salted = attach_by_key(facts, dims, "customer_id", "lines", rows_per_task=500)
     plain = facts.join(dims.drop("lines"), "customer_id", "left").select("customer_id", "line", "label")
     assert salted.count() == 20000
     assert sorted(salted.collect()) == sorted(plain.collect())

@@ -100,13 +100,35 @@ def _physical(df) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
-@pytest.mark.parametrize("name", ["scoring_job_customers", "value_job_lines", "describe_numeric",
-                                  "monthly_churn_series", "top_products", "market_customer_health"])
+@pytest.mark.parametrize("name", ["rfm_scores", "describe_numeric", "monthly_churn_series", "top_products", "market_customer_health"])
 def test_plans_stay_in_the_jvm(spark, tables, name):
     plan = _physical(getattr(reports, name)(spark, tables))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_job_plans_stay_in_the_jvm(spark, tables):
+    raw = read_invoice_lines(spark, tables)
+    for table in (jobs.value_job(raw)[1], jobs.scoring_customers(jobs.shifted_strict_lines(raw))):
+        plan = _physical(table)
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_sales_by_label_does_not_read_descriptions(spark, tables):
+    plan = _physical(reports.monthly_sales_by_label(spark, tables))
+    scans = [line for line in plan.split("\n") if "ReadSchema" in line]
+    assert scans and not any("description" in line for line in scans)
+
+
+def test_the_last_of_two_exports_is_current(spark, tables):
+    raw, out = read_invoice_lines(spark, tables), tempfile.mkdtemp(prefix="tillroll-job-")
+    for n in (3, 2):
+        table = spark.createDataFrame([(k, 1.5 * k) for k in range(n)], "customer_id long, monetary double")
+        got = jobs.exported(raw, table, "customers", True, out, jobs.csv_io.SCORING_HEADERS)
+        assert sorted(map(tuple, got.collect())) == [(k, 1.5 * k) for k in range(n)]
+    current = jobs.csv_io.latest_run(spark, out, last="customers")
+    assert spark.read.option("header", True).csv(f"{current}/customers").count() == 2
+
+
 def test_cleaning_filters_reach_the_scan(spark, tables):
     plan = _physical(reports.clean_lines_strict(spark, tables))
     pushed = [line for line in plan.split("\n") if "PushedFilters" in line][0]

@@ -3,9 +3,10 @@
 A plain shuffle join sends every line of a customer to one task. One account
 can hold a large share of all lines, so hot keys are salted: the customer row
 is copied once per salt and each of its lines picks a salt from a hash of the
-line. Hot keys are those holding at least ``hot_share`` of all rows, so there
-are at most 1/hot_share of them and their list is safe to broadcast. Salting
-is deterministic, so a recomputed task sends each line to the same place.
+line. Hot keys are those with more than ``rows_per_task`` rows, so a table of
+10^12 lines has at most 500,000 of them, a few megabytes, and their list is
+safe to broadcast. Salting is deterministic, so a recomputed task sends each
+line to the same place.
 """
 
 from __future__ import annotations
@@ -13,23 +14,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_SHARE = 0.001
 ROWS_PER_TASK = 2_000_000
 
 
 def attach_by_key(facts: DataFrame, dims: DataFrame, key: str, weight: str,
-                  hot_share: float = HOT_SHARE, rows_per_task: int = ROWS_PER_TASK,
-                  how: str = "left") -> DataFrame:
+                  rows_per_task: int = ROWS_PER_TASK, how: str = "left") -> DataFrame:
     """Join ``dims`` (unique ``key``; ``weight`` = number of fact rows per key) onto ``facts``.
 
     Returns the fact columns followed by the dim columns other than
     ``key`` and ``weight``; the row count of ``facts`` is unchanged for
     ``how='left'``.
     """
-    total = dims.agg(F.sum(weight).alias("_total")).scalar()
-    hot = dims.where(
-        (F.col(weight) >= F.lit(hot_share) * total) & (F.col(weight) > F.lit(rows_per_task))
-    ).select(key, F.ceil(F.col(weight) / F.lit(rows_per_task)).cast("int").alias("_salts"))
+    hot = dims.where(F.col(weight) > F.lit(rows_per_task)).select(
+        key, F.ceil(F.col(weight) / F.lit(rows_per_task)).cast("int").alias("_salts")
+    )
 
     fact_cols = facts.columns
     salted_facts = facts.join(F.broadcast(hot), key, "left").withColumn(

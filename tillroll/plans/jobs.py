@@ -18,6 +18,7 @@ nothing is deleted) and report line counts before and after cleaning.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ from tillroll.session import materialize
 from tillroll.sources import csv_io
 from tillroll.sources.tables import read_invoice_lines
 
+log = logging.getLogger(__name__)
+
 VALUE_CUSTOMER_COLUMNS = [
     "customer_id", "recency", "frequency", "monetary", "customer_ltv", "avg_order_value", "is_churned", "segment",
 ]
@@ -119,6 +122,16 @@ def _run(spark: SparkSession, raw: DataFrame, customers: DataFrame, lines: DataF
     )
 
 
+def exported(raw: DataFrame, table: DataFrame, name: str, strict: bool, out_dir: str, headers: dict[str, str]) -> DataFrame:
+    """Write one output of a job as CSV in a new run folder of ``out_dir``, log line counts, and return what was written."""
+    spark = raw.sparkSession
+    path = f"{csv_io.new_run_folder(out_dir)}/{name}"
+    (csv_io.export_customers if name == "customers" else csv_io.export_transactions)(table, path, headers)
+    counts = cleaning.cleaning_counts(raw).first()
+    log.info("%s: %d raw lines, %d clean lines", path, counts["raw_lines"], counts["strict_lines" if strict else "lenient_lines"])
+    return csv_io.read_export(spark, path, table.schema)
+
+
 def run_value_job(spark: SparkSession, tables_dir: str, out_dir: str) -> JobReport:
     """Run the value job over ``tables_dir``; write customers and lines as CSV in a new run folder of ``out_dir``."""
     raw = read_invoice_lines(spark, tables_dir)
@@ -134,6 +147,6 @@ def run_scoring_job(spark: SparkSession, tables_dir: str, out_dir: str) -> JobRe
 
 
 __all__ = [
-    "value_job", "scoring_job", "run_value_job", "run_scoring_job",
+    "value_job", "scoring_job", "exported", "run_value_job", "run_scoring_job",
     "value_customers", "scoring_customers", "labelled_customers", "shifted_strict_lines",
 ]

@@ -23,6 +23,11 @@ from tillroll.sources.tables import read_feed_text, read_invoice_lines
 
 log = logging.getLogger(__name__)
 
+#: Types of the exported customer table, in the order of ``jobs.SCORING_CUSTOMER_COLUMNS``.
+SCORED = (
+    "customer_id long, recency long, frequency long, monetary double, r_score int, f_score int, m_score int, value_tier string, status string"
+)
+
 
 def partner_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type the partner export, write typed and quarantine tables, and return the typed table."""
@@ -57,14 +62,17 @@ def channel_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scoring_job_feed_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The strict scoring job over the partner channel's typed lines."""
-    return jobs.scoring_customers(jobs.shifted_strict_lines(partner_lines(spark, tables_dir))).select(
-        *jobs.SCORING_CUSTOMER_COLUMNS
-    )
+    """Customers of the strict scoring job over the partner channel, as the job wrote them."""
+    out = scratch_path(spark, "partner-scoring")
+    run_partner_scoring_job(spark, tables_dir, out)
+    return csv_io.read_export(spark, f"{csv_io.latest_run(spark, out)}/customers", SCORED)
 
 
 def run_partner_scoring_job(spark: SparkSession, tables_dir: str, out_dir: str) -> partner_feed.IngestReport:
-    """Ingest the partner export, score its customers and write both outputs as CSV with headers."""
+    """Ingest the partner export, score its customers and write both outputs as CSV with headers.
+
+    Rows that do not parse go to the run's ``quarantine`` table.
+    """
     text = read_feed_text(spark, tables_dir)
     run = csv_io.new_run_folder(out_dir)
     typed_path, bad_path = f"{run}/typed", f"{run}/quarantine"

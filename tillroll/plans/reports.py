@@ -24,8 +24,9 @@ from tillroll.operators import approx, cleaning, history, kpis, labels, profile,
 from tillroll.operators.joins import attach_by_key
 from tillroll.operators.quantiles import with_global_rank
 from tillroll.plans import jobs
-from tillroll.session import materialize
-from tillroll.sources.tables import LINE_COLUMNS, read_invoice_lines, read_stock_catalog
+from tillroll.session import materialize, scratch_path
+from tillroll.sources import csv_io
+from tillroll.sources.tables import LINE_COLUMNS, read_invoice_lines, read_stock_catalog, read_table
 
 SALES_COLUMNS = LINE_COLUMNS + ["sales"]
 RFM_COLUMNS = ["customer_id", "recency", "frequency", "monetary"]
@@ -146,25 +147,31 @@ def high_value_churn_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def value_job_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customer output of the lenient value job."""
-    return jobs.value_customers(_lenient(spark, tables_dir)).select(*jobs.VALUE_CUSTOMER_COLUMNS)
+    """Customer output of the lenient value job, written as CSV and read back."""
+    raw = _raw(spark, tables_dir)
+    cust = jobs.value_customers(cleaning.clean_lenient(raw)).select(*jobs.VALUE_CUSTOMER_COLUMNS)
+    return jobs.exported(raw, cust, "customers", False, scratch_path(spark, "value-job"), csv_io.VALUE_HEADERS)
 
 
 def value_job_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Line output of the lenient value job."""
-    _, lines = jobs.value_job(_raw(spark, tables_dir))
-    return lines.select(*SALES_COLUMNS, "segment", "is_churned")
+    """Line output of the lenient value job, written as CSV and read back."""
+    raw = _raw(spark, tables_dir)
+    lines = jobs.value_job(raw)[1].select(*SALES_COLUMNS, "segment", "is_churned")
+    return jobs.exported(raw, lines, "lines", False, scratch_path(spark, "value-job"), csv_io.VALUE_HEADERS)
 
 
 def scoring_job_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customer output of the strict scoring job."""
-    return jobs.scoring_customers(_dashboard_lines(spark, tables_dir)).select(*jobs.SCORING_CUSTOMER_COLUMNS)
+    """Customer output of the strict scoring job, written as CSV and read back; fails on repeated edges."""
+    raw = _raw(spark, tables_dir)
+    cust = jobs.scoring_customers(jobs.shifted_strict_lines(raw)).select(*jobs.SCORING_CUSTOMER_COLUMNS)
+    return jobs.exported(raw, cust, "customers", True, scratch_path(spark, "scoring-job"), csv_io.SCORING_HEADERS)
 
 
 def scoring_job_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Line output of the strict scoring job."""
-    _, lines = jobs.scoring_job(_raw(spark, tables_dir))
-    return lines.select(*SALES_COLUMNS, "value_tier", "status")
+    """Line output of the strict scoring job, written as CSV and read back."""
+    raw = _raw(spark, tables_dir)
+    lines = jobs.scoring_job(raw)[1].select(*SALES_COLUMNS, "value_tier", "status")
+    return jobs.exported(raw, lines, "lines", True, scratch_path(spark, "scoring-job"), csv_io.SCORING_HEADERS)
 
 
 def _scored(spark: SparkSession, tables_dir: str, duplicates: str = "raise") -> DataFrame:
@@ -259,7 +266,8 @@ def tier_status_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_sales_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _dashboard_lines(spark, tables_dir)
     cust = materialize(jobs.labelled_customers(lines))
-    labelled = attach_by_key(lines, cust.select("customer_id", "value_tier", "status", "lines"), "customer_id", "lines")
+    used = lines.select("customer_id", "invoice_no", "invoice_ts", "sales")
+    labelled = attach_by_key(used, cust.select("customer_id", "value_tier", "status", "lines"), "customer_id", "lines")
     return kpis.monthly_sales_by_label(labelled)
 
 
@@ -300,7 +308,8 @@ def monthly_churn_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.table_shape(_raw(spark, tables_dir))
+    """Rows, columns and column names of the line table, as its files declare them."""
+    return profile.table_shape(read_table(spark, tables_dir, "invoice_lines"))
 
 
 def preview_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Export headers, in the spelling the dashboard workbook expects.
 VALUE_HEADERS = {
@@ -55,6 +56,8 @@ def _write_csv(df: DataFrame, path: str, headers: dict[str, str] | None) -> None
         _renamed(df, headers).write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("timestampFormat", TIMESTAMP_FORMAT + "XXX")
         .csv(path)
@@ -67,10 +70,10 @@ def new_run_folder(out_dir: str) -> str:
     return f"{out_dir.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def latest_run(spark: SparkSession, out_dir: str) -> str | None:
+def latest_run(spark: SparkSession, out_dir: str, last: str = "lines") -> str | None:
     """The newest complete run folder under ``out_dir`` (the current output), or None.
 
-    A run writes its lines last, so it is complete once that table is.
+    A run is complete once ``last``, the table it writes last, is.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -78,7 +81,7 @@ def latest_run(spark: SparkSession, out_dir: str) -> str | None:
     fs = base.getFileSystem(conf)
     if not fs.exists(base):
         return None
-    done = lambda run: fs.exists(jvm.org.apache.hadoop.fs.Path(run, "lines/_SUCCESS"))
+    done = lambda run: fs.exists(jvm.org.apache.hadoop.fs.Path(run, f"{last}/_SUCCESS"))
     runs = sorted(st.getPath().getName() for st in fs.listStatus(base) if st.getPath().getName().startswith("run=") and done(st.getPath()))
     return f"{out_dir.rstrip('/')}/{runs[-1]}" if runs else None
 
@@ -93,6 +96,25 @@ def export_transactions(tx: DataFrame, path: str, headers: dict[str, str] | None
     _write_csv(tx, path, headers)
 
 
+def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """An exported table, typed and named by ``schema`` again.
+
+    Quoted line breaks belong to their field. Nulls are written as nothing and
+    empty texts as two quotes; a null marker that is not itself empty keeps
+    them apart.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("nullValue", "\u0000")
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
+        .option("timestampFormat", TIMESTAMP_FORMAT + "XXX")
+        .csv(path)
+    )
+
+
 def read_csv_text(spark: SparkSession, path: str, encoding: str = "ISO-8859-1", multiline: bool = False) -> DataFrame:
     """Every field as text, quotes unescaped. ``multiline`` allows quoted line breaks but stops file splitting."""
     return (
