@@ -5,6 +5,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,6 +104,32 @@ def test_csv_read_binds_by_header_and_types_fields(spark):
     assert rows["536365"]["stock_code"] == "85123A"
 
 
+def _raw_csv(text: str) -> str:
+    path = os.path.join(tempfile.mkdtemp(prefix="tillroll-csv-"), "export.csv")
+    with open(path, "w", encoding="latin-1") as f:
+        f.write(text)
+    return path
+
+
+def test_csv_read_knows_missing_texts_and_keeps_extra_columns(spark):
+    # lines made up for the test
+    head = "InvoiceNo,Quantity,InvoiceDate,UnitPrice,CustomerID,till.no\n"
+    df = csv_io.read_transactions_csv(spark, _raw_csv(head + "NULL,NA,n/a,nan,#N/A,None\n1,-2,2011-01-31 10:30:00.000005,1.0E-3,7.0, x \n"))
+    assert df.columns == ["invoice_no", "quantity", "invoice_ts", "unit_price", "customer_id", "till.no"]
+    assert [tuple(r) for r in df.collect()] == [
+        (None,) * 6, ("1", -2, dt.datetime(2011, 1, 31, 10, 30, 0, 5), 0.001, 7, " x ")]
+
+
+def test_csv_read_fails_on_unreadable_dates_and_missing_columns(spark):
+    head = "InvoiceNo,Quantity,InvoiceDate,UnitPrice,CustomerID\n"
+    df = csv_io.read_transactions_csv(spark, _raw_csv(head + "1,2,31/31/2011 10:30,1.5,7\n"))
+    for use in (df.count, df.select("invoice_no").collect):
+        with pytest.raises(Exception, match="unreadable invoice_date"):
+            use()
+    with pytest.raises(ValueError, match="CustomerID"):
+        csv_io.read_transactions_csv(spark, _raw_csv("InvoiceNo,Quantity,InvoiceDate,UnitPrice\n"))
+
+
 def test_exports_round_trip(spark):
     out = tempfile.mkdtemp(prefix="tillroll-export-")
     df = spark.createDataFrame(

@@ -10,19 +10,22 @@ explicit timestamp format for TIMESTAMP_NTZ columns.
 
 ``read_transactions_csv`` reads a raw invoice CSV export (Latin-1 by
 default) with every field as text, binds columns by header name and types
-them; tokens such as ``NA`` or an empty field become null, and customer ids
-written as floats (``17850.0``) are read through a decimal.
+them; texts such as ``NA`` become null in every column, customer ids may be
+written as floats (``17850.0``), and unreadable values fail the load.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.sources.partner_feed import parse_customer_id, parse_invoice_ts, parse_quantity
+
 # Export headers, in the spelling the dashboard workbook expects.
 VALUE_HEADERS = {
     "invoice_no": "InvoiceNo", "stock_code": "StockCode", "description": "Description", "quantity": "Quantity",
@@ -42,6 +45,17 @@ RAW_HEADER_COLUMNS = {
     "InvoiceDate": "invoice_date", "UnitPrice": "unit_price", "CustomerID": "customer_id", "Country": "country",
 }
 
+NEEDED_HEADERS = ["InvoiceNo", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID"]
+
+# Texts that stand for a missing value in any column.
+MISSING = [
+    "", "NA", "N/A", "n/a", "<NA>", "#N/A", "#N/A N/A", "#NA", "NULL", "null", "None",
+    "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+]
+
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+FRACTION_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}\z"
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
@@ -127,29 +141,36 @@ def read_csv_text(spark: SparkSession, path: str, encoding: str = "ISO-8859-1",
     )
 
 
+def _readers() -> dict[str, Callable[[Column], Column]]:
+    whole = lambda pattern, kind: lambda c: F.when(c.rlike(pattern), c.try_cast(kind))
+    return {
+        "quantity": parse_quantity,
+        "invoice_date": lambda c: F.coalesce(parse_invoice_ts(c), whole(FRACTION_DATE, "timestamp_ntz")(c)),
+        "unit_price": lambda c: whole(NUMBER, "double")(F.trim(c)),
+        "customer_id": parse_customer_id,
+    }
+
+
 def read_transactions_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1",
                           multiline: bool = False) -> DataFrame:
     """Read a raw invoice CSV export into the typed line schema, binding columns by header.
 
-    Columns not in the known header list pass through as text. Fields that
-    do not parse become null (use ``sources.partner_feed`` to quarantine
-    them with a reason instead).
+    The texts in ``MISSING`` are null in every column. Columns not in the
+    known header list pass through as text. A missing needed column is an
+    error at once. A date, number or customer id that cannot be read fails the
+    load, whichever columns are used (``sources.partner_feed`` sets such rows
+    aside instead).
     """
-    from tillroll.sources.partner_feed import parse_invoice_ts, parse_price, parse_customer_id, parse_quantity
-
     text = read_csv_text(spark, path, encoding, multiline)
-    renamed = text.select(*[F.col(f"`{c}`").alias(RAW_HEADER_COLUMNS.get(c, c)) for c in text.columns])
-    cols = renamed.columns
-    out = []
-    for c in cols:
-        if c == "quantity":
-            out.append(parse_quantity(F.col(c)).alias("quantity"))
-        elif c == "invoice_date":
-            out.append(parse_invoice_ts(F.col(c)).alias("invoice_ts"))
-        elif c == "unit_price":
-            out.append(parse_price(F.col(c)).alias("unit_price"))
-        elif c == "customer_id":
-            out.append(parse_customer_id(F.col(c)).alias("customer_id"))
-        else:
-            out.append(F.col(c))
-    return renamed.select(*out)
+    if absent := [h for h in NEEDED_HEADERS if h not in text.columns]:
+        raise ValueError(f"{path}: no column {', '.join(absent)}")
+    quoted = lambda c: F.col("`" + c.replace("`", "``") + "`")
+    named = text.select(*[F.when(~quoted(c).isin(MISSING), quoted(c)).alias(RAW_HEADER_COLUMNS.get(c, c)) for c in text.columns])
+    readers = _readers()
+    for name, read in readers.items():
+        refused = F.col(name).isNotNull() & read(F.col(name)).isNull()
+        error = F.raise_error(F.concat(F.lit(f"unreadable {name}: "), F.col(name))).cast("boolean")
+        named = named.where(F.when(refused, error).otherwise(F.lit(True)))  # a filter stays when columns are pruned
+    return named.select(*[
+        readers[c](F.col(c)).alias("invoice_ts" if c == "invoice_date" else c) if c in readers else quoted(c) for c in named.columns
+    ])
