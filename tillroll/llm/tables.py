@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillroll.session import materialize, scratch_path
 
-TEXT_ROWS = 500
+#: Rows with texts that are handed on at a time, and bytes of a Parquet row group of them.
+TEXT_ROWS, ROW_GROUP = 500, 16 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -25,12 +26,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def in_small_batches(docs: DataFrame) -> DataFrame:
-    """``docs``, with the session set to pass ``TEXT_ROWS`` rows at a time to Python.
+    """``docs``, with the session set to pass wide rows on in small portions.
 
-    Texts vary from a word to a book. With the default of 10,000 rows a
-    Python worker needs more than twice the memory, for no gain in speed.
+    Texts vary from a word to a book. Python gets ``TEXT_ROWS`` rows at a
+    time; with the default of 10,000 a worker needs more than twice the
+    memory, for no gain in speed. Parquet is read in as small batches and
+    written in row groups of ``ROW_GROUP`` bytes, since each task holds a
+    whole one in memory.
     """
-    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXT_ROWS)
+    conf = docs.sparkSession.conf
+    conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXT_ROWS)
+    conf.set("spark.sql.parquet.columnarReaderBatchSize", TEXT_ROWS)
+    conf.set("parquet.block.size", ROW_GROUP)
     return docs
 
 
