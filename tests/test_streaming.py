@@ -1,5 +1,6 @@
 """Streaming jobs reach the batch answers, and a restart neither loses nor repeats rows."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -46,6 +47,7 @@ def test_clean_lines_sink_survives_a_restart(spark, tables):
 @pytest.mark.parametrize("name,sql", [
     ("stream_daily_sales", jobs.DAILY_SALES_SQL),
     ("stream_arrival_kpis", jobs.ARRIVAL_KPIS_SQL),
+    ("stream_sale_hour_sales_cutoff", jobs.SALE_HOUR_SALES_SQL),
     ("stream_customer_totals", jobs.CUSTOMER_TOTALS_SQL),
     ("stream_dedup_lines", jobs.DEDUP_LINES_SQL),
     ("stream_partner_feed_ingest", partner_feed.PARTNER_FEED_INGEST_SQL),
@@ -66,12 +68,20 @@ def test_arrival_order_holds_when_a_period_has_many_files(spark, tables):
         spark.conf.set("spark.sql.files.openCostInBytes", cost)
 
 
-def test_sale_hour_cutoff_drops_only_late_lines(spark, tables):
-    got = jobs.stream_sale_hour_sales_cutoff(spark, tables)
-    strict = cleaning.clean_strict(read_invoice_lines(spark, tables))
-    assert got.count() > 0
-    assert got.agg(F.sum("lines")).first()[0] <= strict.count()
-    assert got.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
+@pytest.mark.parametrize("files", [1, 5])
+def test_sale_hours_keep_lines_an_hour_late_and_drop_those_three_hours_late(spark, files):
+    sold = dt.datetime(2011, 3, 1, 10, 30)
+
+    def line(invoice, days, late, price):  # lines made up for this test
+        at = sold + dt.timedelta(days=days)
+        return (invoice, "A1", "mug", 2, at, price, 7, "France", (at + dt.timedelta(hours=late)).replace(tzinfo=dt.timezone.utc))
+
+    rows = [line("1", 0, 0, 1.0), line("1", 0, 1, 2.0), line("2", 0, 3, 50.0), line("3", 200, 1, 4.0), line("4", 200, 3, 50.0),
+            line("5", 201, -1, 50.0)]
+    path = scratch_path(spark, "test-late-lines")
+    spark.createDataFrame(rows, INVOICE_LINES_SCHEMA).repartition(files).write.parquet(f"{path}/invoice_lines.parquet")
+    got = jobs.stream_sale_hour_sales_cutoff(spark, path).orderBy("window_start")
+    assert [(r["sales"], r["orders"], r["lines"]) for r in got.collect()] == [(6.0, 1, 2), (8.0, 1, 1)]
 
 
 def test_dedup_stream_survives_a_restart(spark, tables):

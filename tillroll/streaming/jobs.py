@@ -82,21 +82,26 @@ def arrival_kpis(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _kpi_rows(totals: DataFrame, orders: DataFrame) -> DataFrame:
-    return totals.join(orders, "window_start").select(
-        "window_start", "sales", "orders", "lines", (F.col("sales") / F.col("orders")).alias("avg_order_value")
-    )
+def on_time(lines: DataFrame, lateness: str = "2 hours") -> DataFrame:
+    """Lines received at most ``lateness`` after their sale, with the sale's instant as ``sale_time``.
+
+    Sale times are wall-clock values with no zone; they are read as UTC,
+    whatever the session zone. A line dated after its own receipt is left out
+    too: its date would close hours that are still open.
+    """
+    timed = lines.withColumn("sale_time", F.timestamp_micros(ntz_epoch_micros("invoice_ts")))
+    latest = F.col("sale_time") + F.expr(f"INTERVAL {lateness}")
+    return timed.where((F.col("received_at") >= F.col("sale_time")) & (F.col("received_at") <= latest))
 
 
 def sale_hour_sales(lines: DataFrame, lateness: str = "2 hours") -> tuple[DataFrame, DataFrame]:
-    """Per hour of sale time: (sales and lines, orders); lines later than ``lateness`` behind the newest sale are dropped.
+    """Per hour of sale time: (sales and lines, orders) of the lines that are on time.
 
-    Sale times are wall-clock values with no zone; they are read as UTC to
-    give the watermark an instant, independent of the session zone.
+    Whether a line is late follows from its own two times, so the result does
+    not depend on how arrivals are cut into files and batches. The watermark
+    only closes hours that no line on time can reach any more.
     """
-    event = F.timestamp_micros(ntz_epoch_micros("invoice_ts"))
-    timed = lines.withColumn("sale_time", event).withWatermark("sale_time", lateness)
-    totals, orders = _hourly(timed, "sale_time")
+    totals, orders = _hourly(on_time(lines, lateness).withWatermark("sale_time", lateness), "sale_time")
     return (
         totals.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sales", "lines"),
         orders.select(F.col("w.start").alias("window_start"), "orders"),
@@ -263,28 +268,28 @@ def stream_arrival_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the lines, emit closed arrival hours, and flush the last open hour at the end of input."""
     base = scratch_path(spark, "stream-arrival-kpis")
     _replay_lines(spark, tables_dir, base, lambda lines: start_arrival_kpis(lines, f"{base}/sink", f"{base}/checkpoint"))
-    emitted = _kpi_rows(spark.read.parquet(f"{base}/sink/totals"), spark.read.parquet(f"{base}/sink/orders"))
-    return emitted.unionByName(_open_arrival_windows(spark, f"{base}/landing", emitted))
+    hours = spark.read.parquet(f"{base}/sink/totals").join(spark.read.parquet(f"{base}/sink/orders"), "window_start")
+    landed = strict_lines(spark.read.schema(INVOICE_LINES_SCHEMA).parquet(f"{base}/landing"))
+    hours = hours.unionByName(_open_hours(landed, "received_at", hours).drop("window_end"))
+    return hours.select("window_start", "sales", "orders", "lines", (F.col("sales") / F.col("orders")).alias("avg_order_value"))
 
 
-def _open_arrival_windows(spark: SparkSession, landing: str, emitted: DataFrame) -> DataFrame:
-    """Hours after the last emitted one: the input has ended, so they are final too."""
+def _open_hours(lines: DataFrame, time_col: str, emitted: DataFrame) -> DataFrame:
+    """Hours of ``time_col`` after the last emitted one: the input has ended, so they are final too."""
     closed_until = emitted.agg(F.max("window_start") + F.expr("INTERVAL 1 HOUR")).scalar()
-    tail = spark.read.schema(INVOICE_LINES_SCHEMA).parquet(landing)
-    tail = strict_lines(tail.where(closed_until.isNull() | (F.col("received_at") >= closed_until)))
-    hour = F.window("received_at", "1 hour").getField("start").alias("window_start")
-    return tail.groupBy(hour).agg(
+    tail = lines.where(closed_until.isNull() | (F.col(time_col) >= closed_until))
+    return tail.groupBy(F.window(time_col, "1 hour").alias("w")).agg(
         F.sum("sales").alias("sales"), F.count_distinct("invoice_no").alias("orders"), F.count(F.lit(1)).alias("lines")
-    ).select("window_start", "sales", "orders", "lines", (F.col("sales") / F.col("orders")).alias("avg_order_value"))
+    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sales", "orders", "lines")
 
 
 def stream_sale_hour_sales_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the lines and emit hourly sales by sale time, dropping lines more than 2 hours late."""
+    """Replay the lines, emit hourly sales by sale time without lines over 2 hours late, and flush the last open hours."""
     base = scratch_path(spark, "stream-sale-hour")
     _replay_lines(spark, tables_dir, base, lambda lines: start_sale_hour_sales(lines, f"{base}/sink", f"{base}/checkpoint"))
-    totals = spark.read.parquet(f"{base}/sink/totals")
-    orders = spark.read.parquet(f"{base}/sink/orders")
-    return totals.join(orders, "window_start").select("window_start", "window_end", "sales", "orders", "lines")
+    hours = spark.read.parquet(f"{base}/sink/totals").join(spark.read.parquet(f"{base}/sink/orders"), "window_start")
+    landed = on_time(strict_lines(spark.read.schema(INVOICE_LINES_SCHEMA).parquet(f"{base}/landing")))
+    return hours.select("window_start", "window_end", "sales", "orders", "lines").unionByName(_open_hours(landed, "sale_time", hours))
 
 
 def stream_customer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,6 +340,15 @@ WHERE customer_id IS NOT NULL AND quantity > 0 AND unit_price > 0 AND NOT isnan(
 GROUP BY 1
 """
 
+SALE_HOUR_SALES_SQL = """
+SELECT date_trunc('hour', invoice_ts) AS window_start, date_trunc('hour', invoice_ts) + INTERVAL 1 HOUR AS window_end,
+       sum(quantity * unit_price) AS sales, count(DISTINCT invoice_no) AS orders, count(*) AS lines
+FROM invoice_lines
+WHERE customer_id IS NOT NULL AND quantity > 0 AND unit_price > 0 AND NOT isnan(unit_price)
+  AND CAST(received_at AS TIMESTAMP) BETWEEN invoice_ts AND invoice_ts + INTERVAL 2 HOUR
+GROUP BY 1
+"""
+
 CUSTOMER_TOTALS_SQL = """
 SELECT customer_id, count(DISTINCT invoice_no) AS frequency,
        coalesce(sum(quantity * CASE WHEN isnan(unit_price) THEN NULL ELSE unit_price END), 0.0) AS monetary,
