@@ -22,7 +22,7 @@ from tillroll.llm.language import train_on, with_language
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.private_data import with_masked_text
 from tillroll.llm.simhash import near_duplicates
-from tillroll.llm.tables import read_table, stored
+from tillroll.llm.tables import in_small_batches, read_table, stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -30,9 +30,10 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def _numbered(docs: DataFrame) -> DataFrame:
     """Documents with a number for each row, since document numbers can be null or repeated.
 
-    The number follows from the row's place in the stored table that a stage reads.
+    The numbers are stored with the documents. They follow from how Spark
+    splits the files, and that can change between two scans.
     """
-    return docs.select(*COLUMNS, F.monotonically_increasing_id().alias("_row"))
+    return stored(in_small_batches(docs).select(*COLUMNS, F.monotonically_increasing_id().alias("_row")), "numbered")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 import corpus_pipeline
 from tillroll.llm.tables import stored
 from tillroll.session import scratch_path
@@ -30,3 +32,31 @@ def test_each_stage_does_its_part(spark):
     assert kept[3][204]["text"].endswith("[EMAIL]") and kept[3][204]["n_chars"] == len(kept[3][204]["text"]) and kept[3][204]["lang"] == "en"
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, tables)
     assert packed.select("doc_id").distinct().count() == 122
+
+
+@pytest.mark.parametrize("stage, search", [("near duplicates", "near_duplicates"), ("decontamination", "find_leaks")])
+def test_files_may_be_split_anew_after_the_search(spark, monkeypatch, stage, search):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(2000)]
+    texts = [" ".join(rng.choices(words, k=60)) for _ in range(40)]
+    item = " ".join(rng.choices(words, k=20)) + ". " + " ".join(rng.choices(words, k=6))
+    rows = [(k, text, "en", "s", 0) for k, text in enumerate(texts)] + [(100 + k, f"{texts[k]} {item}" if search == "find_leaks" else texts[k], "en", "s", 0) for k in range(10)]
+    tables = scratch_path(spark, "test-corpus")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tables}/benchmark.parquet")
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").repartition(8), "test")
+    find, split = getattr(corpus_pipeline, search), "spark.sql.files.minPartitionNum"
+
+    def then_split_anew(*args, **named):
+        found = stored(find(*args, **named), "test")
+        spark.conf.set(split, 100)
+        return found
+
+    monkeypatch.setattr(corpus_pipeline, search, then_split_anew)
+    spark.conf.set(split, 1)
+    spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+    try:
+        kept = dict(corpus_pipeline.STAGES)[stage](spark, docs, tables)
+        assert sorted(r["doc_id"] for r in kept.collect()) == list(range(40))
+    finally:
+        spark.conf.unset(split)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
