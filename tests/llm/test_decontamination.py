@@ -45,3 +45,19 @@ def test_the_last_sentence_is_the_answer(spark):
     rows = [(1, "What is it? It is this."), (2, "one part"), (3, None), (4, "a line\nthe answer\n")]
     got = {r["item_id"]: (r["question"], r["answer"]) for r in split_items(spark.createDataFrame(rows, "item_id long, text string")).collect()}
     assert got[1] == ("What is it?", "It is this.") and got[2] == ("one part", "") and got[3][0] is None and got[4] == ("a line\n", "the answer")
+
+
+@pytest.mark.parametrize("between", ["", "Answer:", "A) stone B) river C) cloud D) none of these. The right choice is", prose(40)])
+@pytest.mark.parametrize("before", [0, 20, 45, 70, 95, 120])
+def test_words_may_stand_between_question_and_answer(between, before):
+    draw = lambda n: " ".join("".join(RNG.choices("ijklmnop", k=6)) for _ in range(n))  # no words of the prose
+    items = [(1, draw(11), draw(4)), (2, draw(9), draw(1)), (3, draw(3), draw(5)), (4, draw(30), draw(12))]
+    index = ItemIndex(items)
+    for key, question, answer in items:
+        assert [k for k, *_ in index.leaks(f"{prose(before)} {question} {between} {answer} {prose(90)}")] == [key]
+        assert not index.leaks(f"{prose(before)} {question} {between} {prose(90)}")
+
+
+def test_an_item_of_few_words_must_stand_together():
+    index = ItemIndex([(1, "Why not?", "Because.")])
+    assert index.leaks("He asked: why not? Because.") and not index.leaks("Why not go, she said, because it rains")

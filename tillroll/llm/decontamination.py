@@ -5,7 +5,8 @@ query against it. Items lie in blocks, and for each term the index knows the
 largest score it can add in each block; only blocks whose sum can reach the
 threshold are scored, which skips nearly all of them. Items found that way are
 then checked: their words must follow each other in the passage as in the
-item, and both the question and the answer must be there.
+item, and both the question and the answer must be there. Other words, such as
+the choices, may stand between the two.
 """
 
 from __future__ import annotations
@@ -38,6 +39,12 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(_PLAIN).split()
 
 
+def _shingles(words: list[bytes], most: int) -> set[tuple[bytes, ...]]:
+    """All runs of ``most`` words, or all of ``words`` if they are fewer."""
+    size = min(most, len(words))
+    return {tuple(words[k : k + size]) for k in range(len(words) - size + 1)} if size else set()
+
+
 class ItemIndex:
     """BM25 index of test items, with the largest score of each term in each block of items."""
 
@@ -62,8 +69,9 @@ class ItemIndex:
                 t = self.terms[term]
                 self.most[t, block] = max(self.most[t, block], gain)
                 self.postings[block].setdefault(t, []).append((k, gain))
-        #: Words of half a passage. Passages overlap by half, so each item fits into one.
-        self.step = max([32, *(len(q) + len(a) for _, q, a in read)])
+        #: Words of half a passage. Passages overlap by half, so each item fits into one, with
+        #: as many words between question and answer as the longest item has.
+        self.step = 2 * max([32, *(len(q) + len(a) for _, q, a in read)])
 
     def search(self, words: list[bytes]) -> Iterator[tuple[int, int, float]]:
         """Passage start, item and score of all items above the threshold in any passage of ``words``."""
@@ -89,14 +97,24 @@ class ItemIndex:
                     yield int(passage[begins[row]]) * self.step, item, float(score)
 
     def overlap(self, passage: list[bytes], item: int) -> tuple[float, float, float]:
-        """Shares of the item's shingles, of its question's words and of its answer's words that ``passage`` has."""
+        """Shares of the item's shingles, of its question's words and of its answer's words that ``passage`` has.
+
+        Shingles lie within the question or within the answer. Those across
+        both count only where ``passage`` has them, since it may hold the two
+        parts apart. No shingles are compared when words of a part are missing.
+        """
         _, question, answer = self.items[item]
         has = Counter(passage)
         share = lambda part: sum((Counter(part) & has).values()) / len(part) if part else 1.0
-        whole, size = question + answer, min(SHINGLE, len(question) + len(answer))
-        shingles = {tuple(whole[k : k + size]) for k in range(len(whole) - size + 1)}
-        there = {tuple(passage[k : k + size]) for k in range(len(passage) - size + 1)}
-        return len(shingles & there) / len(shingles), share(question), share(answer)
+        asked, answered = share(question), share(answer)
+        if min(asked, answered) < MIN_OVERLAP:
+            return 0.0, asked, answered
+        whole = question + answer
+        there = {size: _shingles(passage, size) for size in {min(SHINGLE, len(part)) for part in (question, answer, whole)}}
+        joined = _shingles(whole, SHINGLE) & there[min(SHINGLE, len(whole))]
+        parts = [question, answer] if len(whole) >= SHINGLE else [whole]  # so few words are an item only together
+        wanted = joined.union(*(_shingles(part, SHINGLE) for part in parts))
+        return sum(s in there[len(s)] for s in wanted) / len(wanted), asked, answered
 
     def leaks(self, text: str | None) -> list[tuple[int, float, float, float, float]]:
         """Items that ``text`` holds: key, best score, and the three shares of its best passage."""
