@@ -40,6 +40,15 @@ def test_account_numbers_need_their_context():
     assert "iban" not in kinds(f"sample: {number}")
 
 
+@pytest.mark.parametrize("number", ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "ES9121000418450200051332", "GB82 WEST 1234 5698 7654 32"])
+@pytest.mark.parametrize("after", ["", " BIC CAIXESBB", " 2024 0815", " SWIFTCODE", " AT61 1904 3002 3457 3201", ", BIC"])
+@pytest.mark.parametrize("before", ["", "REF AB12 3456 7890 "])
+def test_account_numbers_end_before_words_and_numbers_that_follow(before, number, after):
+    # published examples, not real accounts; the words around them are made up
+    found = [f"{before}{number}{after}"[s["start"] : s["end"]] for s in find_spans(f"{before}{number}{after}") if s["kind"] == "iban"]
+    assert found == [number, *([after.strip()] if "AT61" in after else [])]
+
+
 def test_long_runs_take_linear_time():
     text = "a" * 200_000 + " " + "1" * 200_000 + " " + "+" * 1000
     assert find_spans(text) == []

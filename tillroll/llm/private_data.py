@@ -42,6 +42,14 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+#: Countries by the length of their account numbers without spaces; no others have such numbers.
+_OF_LENGTH = {
+    15: "NO", 16: "BE", 18: "DK FK FO FI GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_LENGTH = {country: size for size, countries in _OF_LENGTH.items() for country in countries.split()}
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -71,6 +79,23 @@ def mod_97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of account numbers.
+
+    The pattern also takes in upper-case words and numbers that follow, so a
+    number can end at each space. Its country tells its length.
+    """
+    at = 0
+    while m := _IBAN.search(text, at):
+        start, at = m.start(), m.start() + 4
+        for end in (m.end(), *(k for k in range(at, m.end()) if text[k] == " ")):
+            account = text[start:end].replace(" ", "")
+            if len(account) == _LENGTH.get(account[:2]) and mod_97(account):
+                yield start, end
+                at = end
+                break
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -89,9 +114,8 @@ def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
         for m in _PHONE.finditer(text):
             if 9 <= len(_digits(m[0])) <= 15:
                 yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if 15 <= len(account := m[0].replace(" ", "")) <= 34 and mod_97(account):
-            yield "iban", *m.span()
+    for start, end in _accounts(text):
+        yield "iban", start, end
 
 
 def find_spans(text: str | None) -> list[dict]:
