@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm.neighbours import nearest_neighbours
+from tillroll.llm import neighbours
+from tillroll.llm.neighbours import fit_hash, nearest_neighbours
 
 
 def by_hand(rows, k):
@@ -31,6 +32,20 @@ def test_recall_on_vectors_of_equal_and_of_different_length(spark, scale):
     assert np.mean([len({j for _, j in want[q]} & {j for _, j in got[q]}) / 10 for q in want]) >= 0.9
 
 
+def test_many_buckets_keep_the_planned_recall(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PART", 0.01)  # as many buckets as for hundreds of millions of rows
+    rng = np.random.default_rng(4)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    x = unit(rng.normal(size=(2000, 16)))
+    plan = fit_hash(spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "id long, vector array<double>"), 10)
+    sideways = rng.normal(size=(200, 16))
+    sideways = unit(sideways - (sideways * x[:200]).sum(axis=1, keepdims=True) * x[:200])
+    angle = 2 * np.arcsin(plan.reach / plan.norm / 2)
+    near = (np.cos(angle) * x[:200] + np.sin(angle) * sideways) * plan.norm * (1 - 1e-9)  # each at the planned distance
+    met = [any(plan.buckets(t, n[None])[0] in plan.probes(t, q) for t in range(plan.tables)) for q, n in zip(x, near)]
+    assert np.mean(met) >= 0.9
+
+
 def test_recall_on_the_embeddings_table(spark):
     table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "embeddings.parquet"))
     want, got = by_hand([(r["vec_id"], r["embedding"]) for r in table.collect()], 20), search(table)

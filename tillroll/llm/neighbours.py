@@ -25,6 +25,8 @@ TABLES = 2
 PART = 16_384
 #: Chance to meet a neighbour as far as the last wanted one, over all tables.
 RECALL = 0.97
+#: Hash functions of a table at most. All are perturbed, and the ways to do so multiply with each; buckets that grow with the rows are split into parts.
+FUNCTIONS = 6
 #: Vectors and queries from which the distance of the last wanted neighbour is measured.
 SAMPLE, SAMPLE_QUERIES = 20_000, 200
 SEED = 11
@@ -49,9 +51,7 @@ class StableHash:
         self.norm, self.reach, self.width, self.tables = norm, reach, reach, tables
         self.directions = rng.normal(size=(tables, size + 1, functions))
         self.shift = rng.uniform(0, self.width, (tables, 1, functions))
-        self.moves = np.array(list(product(range(-3, 4), repeat=min(functions, 6))), np.int64)
-        if functions > 6:  # the other functions stay where they are
-            self.moves = np.hstack([self.moves, np.zeros((len(self.moves), functions - 6), np.int64)])
+        self.moves = np.array(list(product(range(-3, 4), repeat=functions)), np.int64)
         self.wanted = 1 - (1 - RECALL) ** (1 / tables)
 
     def _positions(self, table: int, x: np.ndarray) -> np.ndarray:
@@ -109,7 +109,7 @@ def fit_hash(vectors: DataFrame, k: int) -> StableHash:
     kth = min(len(x) - 1, max(1, math.ceil(k * len(x) / rows)))
     near = np.partition(queries @ x.T, -(kth + 1), axis=1)[:, -(kth + 1)]
     reach = float(np.median(np.sqrt(np.maximum(2 * norm**2 - 2 * near, 1e-12)))) or 1e-6
-    functions = max(1, round(math.log(max(rows / PART, 1)) / math.log(5)))
+    functions = min(FUNCTIONS, max(1, round(math.log(max(rows / PART, 1)) / math.log(5))))
     return StableHash(size, functions, norm, max(reach, 1e-6 * norm))
 
 
