@@ -75,6 +75,22 @@ def with_position(df: DataFrame, groups: list[str], bucket: Column, order: list[
     )
 
 
+def with_global_position(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Number all rows gaplessly from 0 in ``order``, spread over as many tasks as the rows fill.
+
+    Rows are dealt out by ranges of ``order`` and sorted within them; the
+    number of rows in the ranges before gives each range its offset. That
+    list has one row for each task, so it can be broadcast.
+    """
+    sorted_ = stored(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()), "sorted")
+    part = F.shiftright("_at", 33)  # the upper bits number the task, the others its rows
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sorted_.groupBy(part.alias("_part")).agg(F.count("*").alias("_n")).select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return sorted_.withColumn("_part", part).join(F.broadcast(offsets), "_part").withColumn(
+        name, F.col("_before") + F.col("_at").bitwiseAND((1 << 33) - 1)
+    ).drop("_part", "_before", "_at")
+
+
 def connected_components(edges: DataFrame, rounds: int = 60) -> DataFrame:
     """Smallest node reachable from each node of ``edges`` (columns ``a`` and ``b``).
 
