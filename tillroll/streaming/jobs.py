@@ -245,14 +245,15 @@ def start_partner_feed_ingest(stream: DataFrame, typed: BatchPartitionedTable, q
 # ---------------------------------------------------------------- reports
 
 
-def _replay_lines(spark: SparkSession, tables_dir: str, base: str, start) -> None:
+def replay_lines(spark: SparkSession, tables_dir: str, base: str, start) -> None:
+    """Land the invoice lines under ``base`` in arrival order and run the job of ``start`` after each period."""
     replay(read_invoice_lines(spark, tables_dir), f"{base}/landing", utc_date("received_at"), start, REPLAY_CHUNK_DAYS)
 
 
 def stream_clean_lines_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the lines, append strict clean lines to a Parquet sink, return the sink."""
     base = scratch_path(spark, "stream-clean-lines")
-    _replay_lines(spark, tables_dir, base, lambda lines: start_clean_lines_sink(lines, f"{base}/sink", f"{base}/checkpoint"))
+    replay_lines(spark, tables_dir, base, lambda lines: start_clean_lines_sink(lines, f"{base}/sink", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/sink")
 
 
@@ -260,14 +261,14 @@ def stream_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the lines and keep running totals per sale date; return the latest totals."""
     base = scratch_path(spark, "stream-daily-sales")
     totals, orders = VersionedTable(f"{base}/totals"), VersionedTable(f"{base}/orders")
-    _replay_lines(spark, tables_dir, base, lambda lines: start_daily_sales(lines, totals, orders, f"{base}/checkpoint"))
+    replay_lines(spark, tables_dir, base, lambda lines: start_daily_sales(lines, totals, orders, f"{base}/checkpoint"))
     return totals.read(spark).join(orders.read(spark), "day").select("day", "sales", "orders", "lines")
 
 
 def stream_arrival_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the lines, emit closed arrival hours, and flush the last open hour at the end of input."""
     base = scratch_path(spark, "stream-arrival-kpis")
-    _replay_lines(spark, tables_dir, base, lambda lines: start_arrival_kpis(lines, f"{base}/sink", f"{base}/checkpoint"))
+    replay_lines(spark, tables_dir, base, lambda lines: start_arrival_kpis(lines, f"{base}/sink", f"{base}/checkpoint"))
     hours = spark.read.parquet(f"{base}/sink/totals").join(spark.read.parquet(f"{base}/sink/orders"), "window_start")
     landed = strict_lines(spark.read.schema(INVOICE_LINES_SCHEMA).parquet(f"{base}/landing"))
     hours = hours.unionByName(_open_hours(landed, "received_at", hours).drop("window_end"))
@@ -286,7 +287,7 @@ def _open_hours(lines: DataFrame, time_col: str, emitted: DataFrame) -> DataFram
 def stream_sale_hour_sales_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the lines, emit hourly sales by sale time without lines over 2 hours late, and flush the last open hours."""
     base = scratch_path(spark, "stream-sale-hour")
-    _replay_lines(spark, tables_dir, base, lambda lines: start_sale_hour_sales(lines, f"{base}/sink", f"{base}/checkpoint"))
+    replay_lines(spark, tables_dir, base, lambda lines: start_sale_hour_sales(lines, f"{base}/sink", f"{base}/checkpoint"))
     hours = spark.read.parquet(f"{base}/sink/totals").join(spark.read.parquet(f"{base}/sink/orders"), "window_start")
     landed = on_time(strict_lines(spark.read.schema(INVOICE_LINES_SCHEMA).parquet(f"{base}/landing")))
     return hours.select("window_start", "window_end", "sales", "orders", "lines").unionByName(_open_hours(landed, "sale_time", hours))
@@ -296,7 +297,7 @@ def stream_customer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the lines and keep per-customer totals in streaming state; return the current totals."""
     base = scratch_path(spark, "stream-customer-totals")
     spend, orders = UpdateLog(f"{base}/spend", "customer_id"), UpdateLog(f"{base}/orders", "customer_id")
-    _replay_lines(spark, tables_dir, base, lambda lines: start_customer_totals(lines, spend, orders, f"{base}/checkpoint"))
+    replay_lines(spark, tables_dir, base, lambda lines: start_customer_totals(lines, spend, orders, f"{base}/checkpoint"))
     return orders.read(spark).join(spend.read(spark), "customer_id").select(
         "customer_id", "frequency", "monetary", "first_purchase", "last_purchase"
     )
@@ -306,7 +307,7 @@ def stream_dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the lines and keep each line's first arrival; return the deduplicated table."""
     base = scratch_path(spark, "stream-dedup")
     sink = BatchPartitionedTable(f"{base}/sink")
-    _replay_lines(spark, tables_dir, base, lambda lines: start_dedup_lines(lines, sink, f"{base}/checkpoint"))
+    replay_lines(spark, tables_dir, base, lambda lines: start_dedup_lines(lines, sink, f"{base}/checkpoint"))
     return sink.read(spark).select(*LINE_COLUMNS)
 
 
