@@ -76,12 +76,13 @@ def tour_places(nodes: DataFrame) -> DataFrame:
     enter = nodes.join(first, "node", "left").select((2 * F.col("node")).alias("arc"), F.coalesce(2 * F.col("child"), 2 * F.col("node") + 1).alias("to"))
     leave = siblings.join(following, ["parent", "at"], "left").select((2 * F.col("node") + 1).alias("arc"), F.coalesce(2 * F.col("next"), 2 * F.col("parent") + 1).alias("to"))
     last = nodes.where("parent IS NULL").select((2 * F.col("node") + 1).alias("arc"), F.lit(None).cast("long").alias("to"))
-    arcs = materialize(enter.union(leave).union(last).withColumn("left", F.when(F.col("to").isNull(), 0).otherwise(1).cast("long")))
+    # an arc that has reached the end points to a negative number of its own, so no key is ever frequent
+    done = -1 - F.col("arc")
+    arcs = materialize(enter.union(leave).union(last).select("arc", F.coalesce("to", done).alias("to"), F.col("to").isNotNull().cast("long").alias("left")))
     for _ in range(math.ceil(math.log2(max(2 * count, 2)))):
         there = arcs.select(F.col("arc").alias("to"), F.col("to").alias("_to"), F.col("left").alias("_left"))
-        # pointers of different arcs differ until they reach the end, so no key is frequent here
-        jumped = arcs.where("to IS NOT NULL").join(there, "to").select("arc", F.col("_to").alias("to"), (F.col("left") + F.col("_left")).alias("left"))
-        arcs = materialize(arcs.where("to IS NULL").union(jumped))
+        beyond = F.when(F.col("_to") < 0, done).otherwise(F.coalesce("_to", "to"))
+        arcs = materialize(arcs.join(there, "to", "left").select("arc", beyond.alias("to"), (F.col("left") + F.coalesce("_left", F.lit(0))).alias("left")))
     return arcs.select("arc", (2 * count - 1 - F.col("left")).alias("place"))
 
 
