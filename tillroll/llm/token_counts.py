@@ -18,6 +18,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.prefix_tokens import PrefixTable
 from tillroll.llm.tables import in_small_batches, read_table
 from tillroll.llm.words import REMEMBERED, USUAL, Memory, byte_letters
 
@@ -50,8 +51,10 @@ class PrefixCounter:
         # the same merges in a form that encodes a short piece without further overhead
         self.encode_piece = tiktoken.Encoding("pieces", pat_str=r"\S+|\s+", mergeable_ranks=self.tokens, special_tokens={})._core_bpe.encode_single_piece
         self.pairs: dict[tuple[bytes, bytes], bool] = {}
+        names = {k: w for w, k in self.tokens.items()}
+        self.table = PrefixTable(self.tokens, lambda a, b: self.encode_piece(names[a] + names[b]) == [a, b])
         self.stems = Memory(REMEMBERED // 4)
-        self.steps = Memory()
+        self.steps = Memory(2 * REMEMBERED)
         self.cut = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
 
     def _joins(self, a: bytes, b: bytes) -> bool:
@@ -94,12 +97,23 @@ class PrefixCounter:
             counts = [c for c, after in zip(counts, [*data[1:], 0]) if after & 0xC0 != 0x80]
         return bytes([(c - before) & 0xFF for before, c in zip([0, *counts], counts)])
 
-    def _plain_steps(self, text: str) -> list[bytes]:
+    def _words(self, text: str) -> list[str]:
         if _USUAL.fullmatch(text):
-            words = _WORDS.findall(text)
-        else:
-            words = [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-        return self.steps.all(words, self._word_steps)
+            return _WORDS.findall(text)
+        return [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def _plain_steps(self, text: str) -> list[bytes]:
+        return self.steps.all(self._words(text), self._word_steps)
+
+    def all_prefix_steps(self, texts: list[str | None]) -> list[bytes]:
+        """:meth:`prefix_steps` of each text; the new words of all of them are counted together."""
+        cut = [self._words(t) if t and not (self.cut and self.cut.search(t)) else None for t in texts]
+        recent, before = self.steps.recent, self.steps.before
+        new = {w: w.encode() for words in cut if words for w in words if w not in recent and w not in before and w[0] != "'"}
+        counted = self.table.steps(new.values())
+        found = {w: counted[e] for w, e in new.items() if e in counted}
+        make = lambda w: found[w] if w in found else self._word_steps(w)
+        return [self.prefix_steps(t) if words is None else b"".join(self.steps.all(words, make)) for t, words in zip(texts, cut)]
 
     def prefix_steps(self, text: str | None) -> bytes:
         """Change of the token count at each code point of ``text``, as signed bytes.
@@ -155,7 +169,7 @@ def with_prefix_counts(docs: DataFrame, tokenizer: str, text: str = "text") -> D
     def counted(texts: pa.Array) -> pa.Array:
         if not held:
             held.append(PrefixCounter(tokenizer))
-        steps = [held[0].prefix_steps(t.as_py()) for t in texts]
+        steps = held[0].all_prefix_steps(texts.to_pylist())
         totals = [int(np.frombuffer(s, np.int8).sum(dtype=np.int64)) for s in steps]
         return pa.StructArray.from_arrays([pa.array(totals, pa.int64()), pa.array(steps, pa.binary())], ["n_tokens", "token_steps"])
 
