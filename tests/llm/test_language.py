@@ -2,7 +2,9 @@ import os
 
 import pytest
 
+import corpus_pipeline
 from tillroll.llm.language import UNKNOWN, document_languages, held_out, train, train_on, with_language
+from tillroll.session import scratch_path
 
 WORDS = {"en": "the of and that with from this which have they", "de": "der die und das mit von nicht auch eine wird", "fr": "le la les des une dans pour que qui avec"}
 
@@ -42,6 +44,14 @@ def test_odd_rows(spark, model):
         train_on(docs.selectExpr("doc_id", "text", "cast(null as string) lang"))
 
 
+def test_an_empty_table_gives_no_rows(spark):
+    tables = scratch_path(spark, "test-no-documents")
+    none = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    none.write.parquet(f"{tables}/documents.parquet")
+    assert document_languages(spark, tables).collect() == []
+    assert corpus_pipeline.identify_languages(spark, none, tables).collect() == []
+
+
 def test_held_out_accuracy(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     truth = spark.read.parquet(f"{tables}/documents.parquet").where(held_out()).select("doc_id", "lang")

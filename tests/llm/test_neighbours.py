@@ -46,6 +46,22 @@ def test_many_buckets_keep_the_planned_recall(spark, monkeypatch):
     assert np.mean(met) >= 0.9
 
 
+def test_crowded_buckets_are_searched_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PART", 40)
+    rng = np.random.default_rng(5)
+    x = np.concatenate([rng.normal(size=(600, 8)), 3 + 0.1 * rng.normal(size=(1500, 8))])  # most vectors share a bucket
+    rows = [(k, v.tolist()) for k, v in enumerate(x)]
+    want, got = by_hand(rows, 5), search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 5)
+    assert set(got) == set(want) and all(len(v) == 5 for v in got.values())
+    assert np.mean([len({j for _, j in want[q]} & {j for _, j in got[q]}) / 5 for q in want]) >= 0.9
+
+
+def test_a_longer_vector_takes_no_part(spark):
+    rows = [(k, [float(k), 1.0]) for k in range(1, 45)] + [(60, [1.0, 2.0, 3.0])]
+    got = search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 3)
+    assert {q: [j for _, j in near] for q, near in got.items()} == {20: [44, 43, 42], 40: [44, 43, 42]}
+
+
 def test_recall_on_the_embeddings_table(spark):
     table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "embeddings.parquet"))
     want, got = by_hand([(r["vec_id"], r["embedding"]) for r in table.collect()], 20), search(table)

@@ -67,8 +67,8 @@ class LanguageModel:
         return known * _softmax(averages[:, :-1] / self.temperature) + (1 - known) / len(self.languages)
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The language and its probability; ``UNKNOWN`` and 0 for a text without letters."""
-        if not text or not any(map(str.isalpha, text)):
+        """The language and its probability; ``UNKNOWN`` and 0 for a text without letters, or if no language was learned."""
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         odds = self.odds(self.average(text)[None])[0]
         return self.languages[int(odds.argmax())], float(odds.max())
@@ -127,10 +127,13 @@ def train_on(labelled: DataFrame, per_language: int = 1000, key: str = "doc_id")
 
     ``labelled`` has ``key``, ``text`` and ``lang``; rows with a null text or
     language are left out. The sample is the only part of the corpus that the
-    driver sees, and its size does not grow with the corpus.
+    driver sees, and its size does not grow with the corpus. An empty table
+    gives a model that knows no language; one without any label is an error.
     """
     known = labelled.where("lang is not null and text is not null")
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    if not counts and labelled.isEmpty():
+        return LanguageModel([], np.zeros((SLOTS, 1), np.float32), 1.0, 0.0)
     if not counts:
         raise ValueError("no labelled text to learn from")
     draw = F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000))
@@ -142,7 +145,10 @@ def train_on(labelled: DataFrame, per_language: int = 1000, key: str = "doc_id")
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred``, its ``lang_score`` and ``lang_accepted`` for each whole text."""
+    """Add ``lang_pred``, its ``lang_score`` and ``lang_accepted`` for each whole text.
+
+    Texts that are null or have no letter get ``UNKNOWN`` and are not accepted.
+    """
 
     @F.pandas_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

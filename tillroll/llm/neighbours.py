@@ -108,7 +108,8 @@ def fit_hash(vectors: DataFrame, k: int) -> StableHash:
     queries = queries / np.linalg.norm(queries, axis=1, keepdims=True) * norm
     kth = min(len(x) - 1, max(1, math.ceil(k * len(x) / rows)))
     near = np.partition(queries @ x.T, -(kth + 1), axis=1)[:, -(kth + 1)]
-    reach = float(np.median(np.sqrt(np.maximum(2 * norm**2 - 2 * near, 1e-12)))) or 1e-6
+    # a high quantile, since queries in thinly filled regions have farther neighbours
+    reach = float(np.quantile(np.sqrt(np.maximum(2 * norm**2 - 2 * near, 1e-12)), 0.9)) or 1e-6
     functions = min(FUNCTIONS, max(1, round(math.log(max(rows / PART, 1)) / math.log(5))))
     return StableHash(size, functions, norm, max(reach, 1e-6 * norm))
 
@@ -117,19 +118,19 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, key: str = "ve
     """The ``k`` vectors with the largest inner product for each row chosen by ``is_query``.
 
     Every other row is a candidate. Vectors that are null, zero, of another
-    length than the longest, or that hold null or non-finite components take
-    no part. Buckets are split into parts, so a crowded one is searched by
-    many tasks, and each part returns at most ``k`` rows for a query. A query
+    length than most, or that hold null or non-finite components take no part.
+    Buckets and the queries that visit them are split into parts, so a crowded
+    one is searched by many tasks, and each returns at most ``k`` rows for a query. A query
     that meets fewer than ``k`` candidates in its buckets is compared with all
     rows, in blocks. Returns ``query_id``, ``rank`` from 1, ``key``, ``score``.
     """
     sound = F.col("vector").isNotNull() & (F.size("vector") > 0) & F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("vector", lambda v: v != 0)
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks")).where(sound & F.col("id").isNotNull())
-    longest = rows.agg(F.max(F.size("vector"))).first()[0]
+    usual = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
     empty = vectors.sparkSession.createDataFrame([], f"query_id long, rank int, {key} long, score double")
-    if longest is None or rows.count() < 2:
+    if usual is None or usual["count"] < 2:
         return empty
-    rows = stored(rows.where(F.size("vector") == longest), "vectors")
+    rows = stored(rows.where(F.size("vector") == usual["size"]), "vectors")
     plan = fit_hash(rows, k)
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -146,13 +147,15 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, key: str = "ve
                     yield pd.DataFrame({"bucket": plan.probes(table, q)}).assign(id=name, home=table)[["id", "home", "bucket"]]
 
     filed = stored(rows.select("id", "vector").mapInPandas(index, "id long, vector array<double>, home int, bucket long"), "buckets")
-    parts = filed.groupBy("home", "bucket").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    parts = stored(parts, "bucket-sizes")
     asked = rows.where("asks").select("id", "vector")
-    visits = asked.mapInPandas(visit, "id long, home int, bucket long").join(parts, ["home", "bucket"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    visits = visits.join(asked, "id").select("id", "vector", "home", "bucket", "part")
-    held = filed.join(parts, ["home", "bucket"]).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    found = _compare(held, visits, ["home", "bucket", "part"], k)
+    visits = stored(asked.mapInPandas(visit, "id long, home int, bucket long"), "visits")
+    share = lambda rows, name: rows.groupBy("home", "bucket").agg(F.ceil(F.count("*") / PART).cast("int").alias(name))
+    parts = stored(share(filed, "parts").join(share(visits, "turns"), ["home", "bucket"]), "bucket-sizes")
+    of, each = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int"), lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    visits = visits.join(parts, ["home", "bucket"]).withColumn("turn", of("turns")).withColumn("part", each("parts"))
+    visits = visits.join(asked, "id").select("id", "vector", "home", "bucket", "part", "turn")
+    held = filed.join(parts, ["home", "bucket"]).withColumn("part", of("parts")).withColumn("turn", each("turns"))
+    found = _compare(held, visits, ["home", "bucket", "part", "turn"], k)
     best = stored(_best(found, k), "neighbours")
 
     total = rows.count()
@@ -160,9 +163,10 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, key: str = "ve
     few = stored(asked.join(met, "id", "left_anti"), "few-neighbours")
     if few.isEmpty():
         return best.withColumnRenamed("id", key)
-    blocks = max(1, total // PART)
-    everywhere = few.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    rest = _best(_compare(rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")), everywhere, ["part"], k), k)
+    counts = {"part": max(1, total // PART), "turn": max(1, few.count() // PART)}
+    at, every = lambda n: F.pmod(F.xxhash64("id"), F.lit(counts[n])).cast("int"), lambda n: F.explode(F.sequence(F.lit(0), F.lit(counts[n] - 1)))
+    everywhere = few.withColumn("turn", at("turn")).withColumn("part", every("part"))
+    rest = _best(_compare(rows.withColumn("part", at("part")).withColumn("turn", every("turn")), everywhere, ["part", "turn"], k), k)
     return best.join(few.select(F.col("id").alias("query_id")), "query_id", "left_anti").union(rest).withColumnRenamed("id", key)
 
 
