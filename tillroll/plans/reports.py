@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import plus_days, shift_calendar
-from tillroll.operators import approx, cleaning, history, kpis, labels, profile, quality, rfm
+from tillroll.operators import approx, cleaning, history, kpis, labels, profile, quality, repair, rfm
 from tillroll.operators.joins import attach_by_key
 from tillroll.operators.quantiles import with_global_rank
 from tillroll.plans import jobs
@@ -351,6 +351,11 @@ def unknown_stock_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.unknown_stock_codes(_raw(spark, tables_dir), read_stock_catalog(spark, tables_dir))
 
 
+def stock_code_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog codes that unlisted stock codes most likely stand for, with matching descriptions as evidence."""
+    return repair.stock_code_repair(_raw(spark, tables_dir), read_stock_catalog(spark, tables_dir))
+
+
 def description_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.description_variants(_raw(spark, tables_dir))
 
