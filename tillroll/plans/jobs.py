@@ -146,7 +146,23 @@ def run_scoring_job(spark: SparkSession, tables_dir: str, out_dir: str) -> JobRe
     return _run(spark, raw, cust, lines, True, out_dir, csv_io.SCORING_HEADERS)
 
 
+def run_raw_file_job(spark: SparkSession, csv_path: str, out_dir: str, multiline: bool = False) -> DataFrame:
+    """Run the scoring job on a delivered raw invoice file and return the labelled lines that it wrote.
+
+    Columns are found by their headers, in any order, and those that the job
+    does not know stay in the lines. An unreadable date, a missing column that
+    the job needs or repeated quintile edges fail it before anything is
+    written. ``multiline`` allows line breaks inside quoted fields, for which
+    each file is read by one task. The file is parsed once.
+    """
+    raw = materialize(csv_io.read_transactions_csv(spark, csv_path, multiline=multiline))
+    cust, lines = scoring_job(raw)
+    report = _run(spark, raw, cust, lines, True, out_dir, csv_io.SCORING_HEADERS)
+    log.info("%s: %d raw lines, %d clean lines, %d customers", report.lines_path, report.raw_lines, report.clean_lines, report.customers)
+    return csv_io.read_export(spark, report.lines_path, lines.schema)
+
+
 __all__ = [
-    "value_job", "scoring_job", "exported", "run_value_job", "run_scoring_job",
+    "value_job", "scoring_job", "exported", "run_value_job", "run_scoring_job", "run_raw_file_job",
     "value_customers", "scoring_customers", "labelled_customers", "shifted_strict_lines",
 ]

@@ -422,22 +422,27 @@ def profile_report(raw: DataFrame) -> dict[str, DataFrame]:
 
 
 def profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The profile's figures as one long table: (section, item, value).
+    """The whole profile as one long table: (section, item, value, text).
 
-    Each section of ``profile_report`` is flattened into named numbers, so a
-    single DataFrame carries the whole profile for a notebook or a file.
+    Each section of ``profile_report`` is flattened into named entries, so a
+    single DataFrame carries it all for a notebook or a file. ``text`` holds
+    every entry as text, ``value`` those that are numbers.
     """
     r = profile_report(_raw(spark, tables_dir))
 
     def rows(df: DataFrame, section: str, item: F.Column, cols: list[str]) -> DataFrame:
+        kinds = dict(df.dtypes)
+        number = lambda c: F.col(c).cast("double") if kinds[c] in ("int", "bigint", "double") else F.lit(None).cast("double")
         entries = F.array(*[
-            F.struct(F.concat_ws(".", item, F.lit(c)).alias("item"), F.col(c).cast("double").alias("value"))
+            F.struct(F.concat_ws(".", item, F.lit(c)).alias("item"), number(c).alias("value"), F.col(c).cast("string").alias("text"))
             for c in cols
         ])
-        return df.select(F.explode(entries).alias("e")).select(F.lit(section).alias("section"), "e.item", "e.value")
+        return df.select(F.explode(entries).alias("e")).select(F.lit(section).alias("section"), "e.*")
 
+    names = r["shape"].select(F.posexplode("column_names").alias("at", "name")).withColumn("at", F.col("at") + 1)
     parts = [
         rows(r["shape"], "shape", F.lit("table"), ["row_count", "column_count"]),
+        rows(names, "columns", F.col("at").cast("string"), ["name"]),
         rows(r["null_counts"], "missing", F.col("column_name"), ["missing"]),
         rows(r["missing_customer"], "missing", F.lit("customer_id"), ["missing_pct"]),
         rows(r["describe"], "describe", F.col("column_name"),
@@ -445,8 +450,8 @@ def profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows(r["quantity_box"], "box", F.lit("quantity"),
              ["q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outliers", "low_outliers"]),
         rows(r["returns"], "returns", F.lit("lines"), ["returned_lines", "cancel_invoice_lines"]),
-        rows(r["top_customers"], "top_customers", F.col("customer_id").cast("string"), ["position", "monetary"]),
-        rows(r["preview"], "preview", F.col("position").cast("string"), ["quantity", "unit_price", "customer_id"]),
+        rows(r["top_customers"], "top_customers", F.col("position").cast("string"), ["customer_id", "monetary"]),
+        rows(r["preview"], "preview", F.col("position").cast("string"), [c for c in r["preview"].columns if c != "position"]),
     ]
     out = parts[0]
     for p in parts[1:]:
