@@ -6,7 +6,7 @@ import os
 import pytest
 
 from oracle import compare
-from tillroll.operators import cleaning, history, profile, quality, rfm
+from tillroll.operators import cleaning, cube, history, profile, quality, rfm
 from tillroll.plans import partner, report_sql, reports
 from tillroll.sources import partner_feed
 
@@ -48,6 +48,7 @@ CASES = {
     "high_value_top_products": (reports.high_value_top_products, report_sql.HIGH_VALUE_TOP_PRODUCTS_SQL),
     "market_customer_health": (reports.market_customer_health, report_sql.MARKET_CUSTOMER_HEALTH_SQL),
     "dashboard_kpi_card": (reports.dashboard_kpi_card, report_sql.DASHBOARD_KPI_CARD_SQL),
+    "dashboard_cube": (reports.dashboard_cube, cube.DASHBOARD_CUBE_SQL),
     "monthly_active_customers": (reports.monthly_active_customers, history.MONTHLY_ACTIVE_CUSTOMERS_SQL),
     "monthly_churn_series": (reports.monthly_churn_series, history.MONTHLY_CHURN_SERIES_SQL),
     "weekday_hour_sales": (reports.weekday_hour_sales, report_sql.WEEKDAY_HOUR_SALES_SQL),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import baskets, cleaning, forecast, migration, returns
+from tillroll.operators import baskets, cleaning, customer_value, forecast, migration, returns, sequences, silences
 from tillroll.plans import jobs
 from tillroll.sources.tables import read_invoice_lines, read_stock_catalog
 
@@ -37,3 +37,18 @@ def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units of each product expected in the next four weeks, with a test on the latest four."""
     return forecast.product_demand(_strict(spark, tables_dir))
+
+
+def purchase_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that at least 5% of all customers bought one after another, to time follow-up offers."""
+    return sequences.purchase_sequences(_strict(spark, tables_dir))
+
+
+def expected_customer_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and spend expected of each customer in the next 90 days, with a test on the latest 90."""
+    return customer_value.expected_value(_strict(spark, tables_dir))
+
+
+def churn_rule_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often customers came back after a silence of any length, to check the 180 days of the churn rule."""
+    return silences.returns_after_silence(_strict(spark, tables_dir))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import plus_days, shift_calendar
-from tillroll.operators import approx, cleaning, history, kpis, labels, profile, quality, repair, rfm
+from tillroll.operators import approx, cleaning, cube, history, kpis, labels, profile, quality, repair, rfm
 from tillroll.operators.joins import attach_by_key
 from tillroll.operators.quantiles import with_global_rank
 from tillroll.plans import jobs
@@ -291,6 +291,11 @@ def dashboard_kpi_card(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- history
 
 
+def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales, orders and customers for every combination of the dashboard's filters."""
+    return cube.dashboard_cube(_dashboard_lines(spark, tables_dir))
+
+
 def monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.monthly_active_customers(_dashboard_lines(spark, tables_dir))
 
