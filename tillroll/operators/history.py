@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import CHURN_DAYS, month_start, pct
 from tillroll.functions.search import with_count_below
+from tillroll.session import materialize
 
 
 def monthly_active_customers(lines: DataFrame) -> DataFrame:
     """Per month: active customers, first-time buyers (first clean line that month) and returning ones."""
-    cm = lines.select("customer_id", month_start("invoice_ts").alias("month")).distinct()
+    cm = materialize(lines.select("customer_id", month_start("invoice_ts").alias("month")).distinct())
     first = cm.groupBy("customer_id").agg(F.min("month").alias("month"))
     active = cm.groupBy("month").agg(F.count(F.lit(1)).alias("active"))
     new = first.groupBy("month").agg(F.count(F.lit(1)).alias("new_customers"))
@@ -39,7 +40,7 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
     first month, so the work grows with customer-months; the cohort sizes are
     the month-0 rows.
     """
-    cm = lines.select("customer_id", month_start("invoice_ts").alias("month")).distinct()
+    cm = materialize(lines.select("customer_id", month_start("invoice_ts").alias("month")).distinct())
     first = cm.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
     active = cm.join(first, "customer_id").withColumn(
         "months_since", F.months_between("month", "cohort_month").cast("int")
@@ -64,7 +65,7 @@ def monthly_churn_series(lines: DataFrame, days: int = CHURN_DAYS, max_months: i
     the span of months; the default covers every date that Spark has.
     """
     # one row per (customer, active month) with the latest purchase in that month
-    cm = lines.groupBy("customer_id", month_start("invoice_ts").alias("month")).agg(F.max("invoice_ts").alias("last_ts"))
+    cm = materialize(lines.groupBy("customer_id", month_start("invoice_ts").alias("month")).agg(F.max("invoice_ts").alias("last_ts")))
 
     # every month from the first to the last, as a month index (months since 1970-01)
     def idx(c):

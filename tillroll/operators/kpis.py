@@ -33,6 +33,16 @@ def overall_avg_order_value(lines: DataFrame) -> DataFrame:
     ).withColumn("avg_order_value", ratio(F.col("total_sales"), F.col("total_orders")))
 
 
+def orders_by_month(lines: DataFrame) -> DataFrame:
+    """One row for each order, customer and month, with its latest time, units and sales.
+
+    Sales, distinct orders and customers, and latest purchases come out the
+    same as from the lines, so one stored copy serves several measures.
+    """
+    return lines.groupBy("customer_id", "invoice_no", month_start("invoice_ts").alias("_month")).agg(
+        F.max("invoice_ts").alias("invoice_ts"), F.sum("quantity").alias("quantity"), F.sum("sales").alias("sales")).drop("_month")
+
+
 def monthly_sales(lines: DataFrame) -> DataFrame:
     """Revenue, distinct invoices and lines per calendar month of ``invoice_ts``."""
     return (

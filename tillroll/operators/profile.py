@@ -1,8 +1,7 @@
 """Exploratory profile of raw lines: shape, preview, missing values, summary
 statistics, box plot numbers, return counts and the biggest spenders.
 
-Every statistic is a single aggregate pass (or an exact distributed quantile)
-over the raw table; nothing is collected to the driver.
+Every section reads the raw table once; nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions.columns import is_missing, pct
 from tillroll.operators.quantiles import exact_quantiles
+from tillroll.session import materialize
 
 _FLOATING = (T.DoubleType, T.FloatType)
 
@@ -78,51 +78,46 @@ def describe(df: DataFrame, columns: list[str] = DESCRIBE_COLUMNS) -> DataFrame:
     """count, mean, sample deviation, min, quartiles and max per numeric or time column.
 
     Null and NaN are skipped. Timestamps are measured in seconds since
-    1970-01-01 00:00 of the same wall clock and get no deviation. The plain
-    statistics are one aggregate over the table; the exact quartiles run on
-    the columns stacked into (column_name, value) so one grouped radix select
-    serves all of them.
+    1970-01-01 00:00 of the same wall clock and get no deviation. The table is
+    read once, to count how often each value occurs in each column; every
+    statistic comes from those counts.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    is_time = {c: isinstance(types[c], (T.TimestampNTZType, T.TimestampType)) for c in columns}
-    values = {c: _value_sql(c, types[c]) for c in columns}
-    aggs = []
-    for i, c in enumerate(columns):
-        v = values[c]
-        aggs += [
-            F.expr(f"count({v})").alias(f"c{i}"), F.expr(f"avg({v})").alias(f"a{i}"),
-            (F.lit(None).cast("double") if is_time[c] else F.expr(f"stddev_samp({v})")).alias(f"s{i}"),
-            F.expr(f"min({v})").alias(f"l{i}"), F.expr(f"max({v})").alias(f"h{i}"),
-        ]
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("count"), F.col(f"a{i}").alias("mean"),
-                 F.col(f"s{i}").alias("stddev"), F.col(f"l{i}").alias("min"), F.col(f"h{i}").alias("max"))
-        for i, c in enumerate(columns)
-    ])
-    stats = df.agg(*aggs).select(F.explode(rows).alias("r")).select("r.*")
-    stack = ", ".join(f"'{c}', {values[c]}" for c in columns)
-    long = df.selectExpr(f"stack({len(columns)}, {stack}) AS (column_name, value)")
-    qs = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"], by=["column_name"]).drop("n")
-    return stats.join(qs, "column_name", "left").select(
-        "column_name", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max"
+    times = [c for c in columns if isinstance(types[c], (T.TimestampNTZType, T.TimestampType))]
+    stack = ", ".join(f"'{c}', {_value_sql(c, types[c])}" for c in columns)
+    values = df.selectExpr(f"stack({len(columns)}, {stack}) AS (column_name, value)")
+    counted = materialize(values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+    known, value = F.when(F.col("value").isNotNull(), F.col("n")), F.col("value")
+    stats = counted.groupBy("column_name").agg(
+        F.coalesce(F.sum(known), F.lit(0)).alias("count"), (F.sum(value * F.col("n")) / F.sum(known)).alias("mean"), F.min("value").alias("min"), F.max("value").alias("max"))
+    # distances from the mean keep their digits; a difference of two sums of squares would not
+    spread = counted.join(F.broadcast(stats), "column_name").groupBy("column_name").agg(
+        F.sum(F.col("n") * (value - F.col("mean")) * (value - F.col("mean"))).alias("_squares"))
+    deviation = F.when(~F.col("column_name").isin(times), F.sqrt(F.try_divide(F.col("_squares"), F.col("count") - 1)))
+    qs = exact_quantiles(counted, "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"], by=["column_name"], weight="n").drop("n")
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")  # also of columns without rows
+    return names.join(stats, "column_name", "left").join(spread, "column_name", "left").join(qs, "column_name", "left").select(
+        "column_name", F.coalesce("count", F.lit(0)).alias("count"), "mean", deviation.alias("stddev"), "min", "p25", "p50", "p75", "max"
     )
 
 
 def box_stats(df: DataFrame, column: str = "quantity", whis: float = 1.5) -> DataFrame:
     """Quartiles, IQR, whiskers (furthest values within whis * IQR of the box) and outlier counts."""
-    q = exact_quantiles(df, column, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    counted = materialize(df.groupBy(column).agg(F.count(F.lit(1)).alias("_n")))
+    q = exact_quantiles(counted, column, [0.25, 0.5, 0.75], ["q1", "median", "q3"], weight="_n")
     s = q.select(F.struct("q1", "median", "q3").alias("s")).scalar()
     q1, q3 = F.col("_q.q1"), F.col("_q.q3")
     iqr = q3 - q1
     lo = q1 - F.lit(whis) * iqr
     hi = q3 + F.lit(whis) * iqr
     v = F.col(column)
-    return df.select(column).withColumn("_q", s).agg(
+    rows = lambda which: F.coalesce(F.sum(F.when(which, F.col("_n"))), F.lit(0))
+    return counted.withColumn("_q", s).agg(
         F.max("_q").alias("_q"),
         F.min(F.when(v >= lo, v)).alias("lower_whisker"),
         F.max(F.when(v <= hi, v)).alias("upper_whisker"),
-        F.count_if((v < lo) | (v > hi)).alias("outliers"),
-        F.count_if(v < lo).alias("low_outliers"),
+        rows((v < lo) | (v > hi)).alias("outliers"),
+        rows(v < lo).alias("low_outliers"),
     ).select(
         F.col("_q.q1").alias("q1"), F.col("_q.median").alias("median"), F.col("_q.q3").alias("q3"),
         (F.col("_q.q3") - F.col("_q.q1")).alias("iqr"),

@@ -85,23 +85,25 @@ def _locate(hist: DataFrame, targets: DataFrame, by: list[str], prev: str | None
 
 
 def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float], names: Sequence[str] | None = None,
-                    by: Sequence[str] = ()) -> DataFrame:
+                    by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` per group.
 
     Nulls and NaN are skipped. Returns one row per group of ``by`` with a
     column ``n`` (values counted) and one double column per probability, named
     by ``names``; without ``by`` there is always exactly one row, with null
-    quantiles when no value is present.
+    quantiles when no value is present. ``weight`` names a column that says
+    how often a row's value counts, once by default.
     """
     by = list(by)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     fracs = [_fraction(q) for q in probs]
     v = F.col(value) if isinstance(value, str) else value
-    vals = df.select(*by, v.cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    times = F.lit(1) if weight is None else F.col(weight)
+    vals = df.select(*by, v.cast("double").alias("_v"), times.alias("_times")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     vals = _with_radix_keys(vals, "_v")
 
     # one pass over the values: the fine-key histogram, whose totals are the counts
-    hist1 = vals.groupBy(*by, "_k2").agg(F.count(F.lit(1)).alias("_c"))
+    hist1 = vals.groupBy(*by, "_k2").agg(F.sum("_times").alias("_c"))
     counts = hist1.groupBy(*by).agg(F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("n"))
 
     # the floor and ceiling ranks of every wanted position, with the weight of the ceiling
@@ -125,7 +127,7 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     t1 = _locate(hist1, targets, by, None, "_k2")
     # a second pass reads only the values inside the chosen buckets
     chosen = F.broadcast(t1.select(*by, "_k2").distinct())
-    hist2 = vals.join(chosen, by + ["_k2"], "left_semi").groupBy(*by, "_k2", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    hist2 = vals.join(chosen, by + ["_k2"], "left_semi").groupBy(*by, "_k2", "_v").agg(F.sum("_times").alias("_c"))
     t2 = _locate(hist2, t1, by, "_k2", "_v")
 
     aggs = [F.expr("coalesce(max(n), 0L)").alias("n")]

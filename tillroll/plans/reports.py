@@ -95,12 +95,12 @@ def snapshot_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rfm_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RFM per known customer over lenient lines."""
-    return rfm.rfm(_lenient(spark, tables_dir)).select(*RFM_COLUMNS)
+    return jobs.customer_facts(_lenient(spark, tables_dir)).select(*RFM_COLUMNS)
 
 
 def rfm_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RFM per customer over strict lines, without the date shift."""
-    return rfm.rfm(_strict(spark, tables_dir)).select(*RFM_COLUMNS)
+    return jobs.customer_facts(_strict(spark, tables_dir)).select(*RFM_COLUMNS)
 
 
 def customer_order_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,10 +111,12 @@ def customer_order_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def value_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-20% spend threshold and customers at or above it, for lenient and strict cleaning."""
-    raw = _raw(spark, tables_dir)
+    # a strict line is a lenient one with a price above zero, so one pass sums both
+    priced = F.when(F.col("unit_price") > 0, F.col("sales"))
+    spend = materialize(_lenient(spark, tables_dir).groupBy("customer_id").agg(F.coalesce(F.sum("sales"), F.lit(0.0)).alias("lenient"), F.sum(priced).alias("strict")))
     parts = []
-    for name, clean in (("lenient", cleaning.clean_lenient(raw)), ("strict", cleaning.clean_strict(raw))):
-        cust = rfm.customer_totals(clean).select("monetary")
+    for name in ("lenient", "strict"):
+        cust = spend.select(F.col(name).alias("monetary")).where("monetary is not null")
         t = labels.value_threshold(cust).select(F.struct("n", "threshold").alias("s")).scalar()
         parts.append(
             cust.withColumn("_t", t)
@@ -128,7 +130,7 @@ def value_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frequency_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Global ordinal rank by (frequency, customer_id) over strict lines."""
-    cust = rfm.customer_totals(_strict(spark, tables_dir)).select("customer_id", "frequency")
+    cust = materialize(rfm.customer_totals(_strict(spark, tables_dir)).select("customer_id", "frequency"))
     return with_global_rank(cust, "frequency", "customer_id", out="freq_rank")
 
 
@@ -221,7 +223,7 @@ def monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_sales_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.sales_growth(kpis.monthly_sales(_dashboard_lines(spark, tables_dir)))
+    return kpis.sales_growth(materialize(kpis.monthly_sales(_dashboard_lines(spark, tables_dir))))
 
 
 def weekday_hour_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,11 +241,11 @@ def _dashboard_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def churn_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.churn_rate(rfm.rfm(_dashboard_lines(spark, tables_dir)))
+    return kpis.churn_rate(jobs.customer_facts(_dashboard_lines(spark, tables_dir)))
 
 
 def status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.status_mix(rfm.with_status(rfm.rfm(_dashboard_lines(spark, tables_dir))))
+    return kpis.status_mix(rfm.with_status(jobs.customer_facts(_dashboard_lines(spark, tables_dir))))
 
 
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,7 +257,7 @@ def top_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tier_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cust = labels.with_value_tier(rfm.customer_totals(_strict(spark, tables_dir)))
+    cust = labels.with_value_tier(materialize(rfm.customer_totals(_strict(spark, tables_dir))))
     return kpis.tier_revenue_share(cust)
 
 
@@ -264,16 +266,15 @@ def tier_status_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_sales_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = _dashboard_lines(spark, tables_dir)
-    cust = materialize(jobs.labelled_customers(lines))
-    used = lines.select("customer_id", "invoice_no", "invoice_ts", "sales")
-    labelled = attach_by_key(used, cust.select("customer_id", "value_tier", "status", "lines"), "customer_id", "lines")
+    orders = materialize(kpis.orders_by_month(_dashboard_lines(spark, tables_dir)))
+    cust = materialize(jobs.labelled_customers(orders))
+    labelled = attach_by_key(orders, cust.select("customer_id", "value_tier", "status", "lines"), "customer_id", "lines")
     return kpis.monthly_sales_by_label(labelled)
 
 
 def high_value_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _strict(spark, tables_dir)
-    tiers = labels.with_value_tier(rfm.customer_totals(lines))
+    tiers = labels.with_value_tier(materialize(rfm.customer_totals(lines)))
     return kpis.high_value_top_products(lines, tiers)
 
 
@@ -284,11 +285,8 @@ def market_customer_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dashboard_kpi_card(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard's KPI card from the scoring job's lines and customers (fails when its edges repeat)."""
-    lines = _dashboard_lines(spark, tables_dir)
-    return kpis.kpi_card(lines, jobs.scoring_customers(lines))
-
-
-# ---------------------------------------------------------------- history
+    orders = materialize(kpis.orders_by_month(_dashboard_lines(spark, tables_dir)))
+    return kpis.kpi_card(orders, jobs.scoring_customers(orders))
 
 
 def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,6 +294,9 @@ def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cube.dashboard_cube(_dashboard_lines(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- history
+
+
 def monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.monthly_active_customers(_dashboard_lines(spark, tables_dir))
 
@@ -401,7 +402,7 @@ def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_value_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.value_threshold(rfm.customer_totals(_strict(spark, tables_dir)))
+    return approx.value_threshold(materialize(rfm.customer_totals(_strict(spark, tables_dir))))
 
 
 # ---------------------------------------------------------------- profile job
