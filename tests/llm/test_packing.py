@@ -1,8 +1,8 @@
 import os
 import random
-import struct
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from tillroll.llm.packing import best_fit, pack_documents, pack_lengths
@@ -61,10 +61,22 @@ def test_lengths_beyond_the_capacity_are_refused():
 
 
 def test_words_are_encoded_as_whole_texts():
+    rng, words = random.Random(5), WordTokens(TOKENIZER)
+    texts = ["", "Don't STOP, we'll see 1234!!", "İstanbul ΣΑΣ É é 　x\x1cy", "a<|endoftext|>b <|startoftext|>", "  ½ ² ß\n\n", None, "'same ''s x²y3", "qz" * 50_000]
+    texts += ["".join(rng.choices("aethsn ÉñßÅ'.,!3²\t中\u0301", k=60)) for _ in range(2000)]
+    assert [memoryview(ids).cast("I").tolist() for ids in words.encode(pa.array(texts))] == [
+        words.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts
+    ]
+    assert words.encode(pa.array([], pa.string())) == [] and words.encode(pa.array([None, " "])) == [b"", b""]
+
+
+def test_every_entry_of_the_vocabulary_is_encoded_as_itself():
+    """Both encoders then agree on all texts: merges inside a piece happen as if it stood alone."""
     words = WordTokens(TOKENIZER)
-    for text in ["", "Don't STOP, we'll see 1234!!", "İstanbul ΣΑΣ É é 　x\x1cy", "a<|endoftext|>b <|startoftext|>", "  ½ ² ß\n\n"]:
-        want = words.tokenizer.encode(text, add_special_tokens=False).ids
-        assert list(struct.unpack(f"<{len(want)}I", words.encode(text))) == want
+    ends = {k: n for k, n in words.tokenizer.get_vocab().items() if k.endswith("</w>") and k != "</w>"}
+    assert len(ends) > 20_000
+    for token, number in ends.items():
+        assert [t.id for t in words.tokenizer.model.tokenize(token.removesuffix("</w>"))] == [number]
 
 
 def test_documents_are_whole_and_sequences_full(spark):
@@ -74,8 +86,8 @@ def test_documents_are_whole_and_sequences_full(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, sequence string").repartition(7)
     found = pack_documents(docs, TOKENIZER, capacity=64).collect()
     words, want, got, places = WordTokens(TOKENIZER), Counter(), defaultdict(list), defaultdict(list)
-    for key, text, _ in rows:
-        ids = words.encode(text or "") + bytes(4)
+    for (key, _, _), ids in zip(rows, words.encode(pa.array([text for _, text, _ in rows]))):
+        ids += bytes(4)
         want.update((key, k // 256, k // 4, ids[k : k + 256]) for k in range(0, len(ids), 256))
     assert Counter((r["doc_id"], r["piece"], r["start"], bytes(r["ids"])) for r in found) == want
     for r in found:

@@ -22,13 +22,15 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tillroll.llm.tables import bucket_count, in_small_batches, read_table, stored, with_position
-from tillroll.llm.words import WordTokens
+from tillroll.llm.words import word_tokens
 
 #: Times how many equal sequences are filled with which lengths, largest first.
 Fillings = list[tuple[int, list[int]]]
 
 #: Token ids that a task holds before it packs what it has.
 HELD_TOKENS = 1_000_000
+#: Bytes of texts that are tokenised together; the more, the fewer words are encoded again.
+TEXT_BYTES = 8 << 20
 #: Pieces, of up to a whole sequence each, that a task returns at a time.
 PIECES = 250
 #: Fillings tried beside each largest piece, and steps of the whole search.
@@ -153,13 +155,25 @@ def pack_lengths(counts: Counter, capacity: int, steps: int = STEPS) -> Fillings
     return best
 
 
+def portions(batches: Iterator[pa.RecordBatch], size: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``size`` bytes, but for the last."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= size:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Tokenise each whole text, cut what is too long, and pack each task's pieces.
 
     Returns a row for each piece: ``key``, ``piece``, ``start``, ``length``,
     ``ids`` (little-endian unsigned 32-bit), and the place that the piece has
     among its task's own sequences: ``sequence``, ``offset``, ``filled``.
-    A task holds at most ``HELD_TOKENS`` ids beside one batch of documents;
+    A task holds at most ``HELD_TOKENS`` ids beside one portion of documents;
     sequences that are not full are packed again with the next pieces.
     """
     schema = T.StructType([
@@ -170,7 +184,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
     closing = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, at, held, tokens = WordTokens(tokenizer), TaskContext.get().partitionId() << SHIFT, {}, 0
+        words, at, held, tokens = word_tokens(tokenizer), TaskContext.get().partitionId() << SHIFT, {}, 0
 
         def rows(found: list[tuple]) -> Iterator[pa.RecordBatch]:
             for k in range(0, len(found), PIECES):
@@ -200,10 +214,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
                 yield from flush(True)
 
         arrow = pa.schema([pa.field(f.name, t) for f, t in zip(schema, (key_type, pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()))])
-        for batch in batches:
+        for batch in portions(batches):
             full = []
-            for name, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = words.encode(value.as_py() or "") + closing
+            for name, ids in zip(batch.column(0).to_pylist(), words.encode(batch.column(1))):
+                ids += closing
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start : start + 4 * capacity]
                     row = (name, piece, start // 4, len(part) // 4, part)

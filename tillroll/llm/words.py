@@ -1,12 +1,15 @@
-"""Token ids of whole texts, word by word, with a bounded memory of words seen."""
+"""Token ids of whole texts by way of their distinct words, and a bounded memory of words seen."""
 
 from __future__ import annotations
 
 import json
-import struct
+import re
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 
-import regex
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Words that a task remembers. Twice as many can be held for a while.
 REMEMBERED = 150_000
@@ -50,17 +53,25 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
+def flat(values: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
+    """The bytes of a large string or binary array without nulls in one piece, and where each value starts and the last ends."""
+    starts = np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1]
+    return values.buffers()[2][int(starts[0]) : int(starts[-1])], starts - starts[0]
+
+
 class WordTokens:
     """Encodes texts with a lower-casing BPE tokenizer that drops white space and marks word ends.
 
-    The ids of a text are those of its words, one after the other, so a word
-    needs encoding only once. Only ASCII white space divides words here.
-    Words of usual characters are cut by the tokenizer's own pattern, read
-    from its file, and go straight to its model; it deals with all others as
-    a whole.
+    The ids of a text are those of its words, one after the other, so each
+    distinct word of many texts is encoded once. Only ASCII white space divides
+    words here. Words of usual characters are cut into pieces by the
+    tokenizer's own pattern, read from its file, and merged by a faster encoder
+    that knows the same vocabulary: there the end of a piece is a space, which
+    no piece contains. The tokenizer itself deals with all other words.
     """
 
     def __init__(self, path: str):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -70,31 +81,53 @@ class WordTokens:
             spec = json.load(file)
         steps = spec["pre_tokenizer"]["pretokenizers"]
         kinds = [n["type"] for n in spec["normalizer"]["normalizers"]]
-        if kinds != ["NFC", "Replace", "Lowercase"] or [s["type"] for s in steps] != ["Split", "ByteLevel"]:
-            raise ValueError(f"{path}: not a tokenizer that lower-cases and drops white space")
-        self.parts = regex.compile(steps[0]["pattern"]["Regex"])
-        self.usual = regex.compile(f"[{USUAL}]*+")
-        self.special = [t["content"] for t in spec["added_tokens"]]
-        self.letters = {b: c for c, b in byte_letters().items()}
-        self.tokenize = self.tokenizer.model.tokenize
-        self.pieces = Memory(REMEMBERED // 2)
-        self.words = Memory()
-
-    def _piece(self, piece: str) -> bytes:
-        if not piece.isascii():  # visible ASCII characters stand for themselves
-            piece = "".join(map(self.letters.__getitem__, piece.encode()))
-        found = self.tokenize(piece)
-        return struct.pack(f"<{len(found)}I", *[t.id for t in found])
-
-    def _word(self, word: bytes) -> bytes:
-        text = word.decode()
-        if text.isascii() and text.isalpha():
-            return self._piece(text.lower())
-        if self.usual.fullmatch(text) and not ("<" in text and any(s in text for s in self.special)):
-            return b"".join(self.pieces.all(self.parts.findall(text.lower()), self._piece))
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
-        return b"".join(self.words.all(text.encode().split(), self._word))
+        pattern, letters = steps[0]["pattern"]["Regex"], r"[\p{L}]+|"
+        end = spec["model"]["end_of_word_suffix"]
+        if kinds != ["NFC", "Replace", "Lowercase"] or [s["type"] for s in steps] != ["Split", "ByteLevel"] or letters not in pattern or not end:
+            raise ValueError(f"{path}: not a tokenizer that lower-cases, drops white space and marks word ends")
+        latin = [chr(c) for c in range(0x250)]
+        self.no_letters = re.compile(  # runs of letters are what remains between these pieces
+            pattern.replace(letters, "")
+            .replace(r"\p{L}", "".join(c for c in latin if c.isalpha()))
+            .replace(r"\p{N}", "".join(c for c in latin if c.isnumeric()))
+        )
+        self.special = "|".join(re.escape(t["content"]) for t in spec["added_tokens"]) or "$^"
+        bytes_of, ranks = byte_letters(), {}
+        for token, number in spec["model"]["vocab"].items():
+            stem = token.removesuffix(end) or token
+            if all(c in bytes_of for c in stem):
+                ranks[bytes(bytes_of[c] for c in stem) + (b" " if stem != token else b"")] = number
+        self.border = 1 + max([*ranks.values(), *(t["id"] for t in spec["added_tokens"])])
+        ranks[b"\n"] = self.border  # stands between words
+        self.merger = Encoding("words", pat_str=r"\n|[^ \n]+ ", mergeable_ranks=ranks, special_tokens={})
+
+    def _usual(self, words: pa.Array) -> pa.Array:
+        """Ids of words of usual characters."""
+        lines = flat(pc.binary_join_element_wise(words, *pa.array(["", "\n"], pa.large_string())))[0].to_pybytes().decode().lower()
+        lines = self.no_letters.sub(r" \g<0> ", lines).replace("\n", " \n")
+        ids = self.merger.encode_to_numpy(lines, disallowed_special=()).astype("<u4", copy=False)
+        ends = np.flatnonzero(ids == self.border)
+        starts = np.concatenate([[0], 4 * (ends - np.arange(len(ends)))]).astype(np.int64)
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(starts), pa.py_buffer(ids[ids != self.border])])
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each of ``texts`` as little-endian unsigned 32-bit numbers; none for a null."""
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary
+        if not len(words):
+            return [b""] * len(texts)
+        odd = pc.or_(pc.invert(pc.match_substring_regex(words, f"^[{USUAL}]*$")), pc.match_substring_regex(words, self.special))
+        ids = self._usual(pc.if_else(odd, pa.scalar("", pa.large_string()), words))
+        if pc.any(odd).as_py():
+            found = self.tokenizer.encode_batch(words.filter(odd).to_pylist(), add_special_tokens=False)
+            ids = pc.replace_with_mask(ids, odd, pa.array([np.array(f.ids, "<u4").tobytes() for f in found], pa.large_binary()))
+        data, starts = flat(ids.take(coded.indices))
+        ends = starts[np.cumsum(pc.list_value_length(split).to_numpy())].tolist()
+        return [data[a:b].to_pybytes() for a, b in zip([0, *ends], ends)]
+
+
+@lru_cache(maxsize=1)
+def word_tokens(path: str) -> WordTokens:
+    """The encoder for the tokenizer file ``path``, kept for the next tasks of a worker."""
+    return WordTokens(path)
