@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import compare
-from tillroll.operators import kpis
+from tillroll.operators import kpis, rfm
 from tillroll.plans import churn_model, incremental, jobs, report_sql, reports
 from tillroll.session import scratch_path
 from tillroll.sources.tables import read_invoice_lines
@@ -139,7 +139,8 @@ def test_cleaning_filters_reach_the_scan(spark, tables):
 
 
 def test_rfm_scan_reads_only_needed_columns(spark, tables):
-    plan = _physical(reports.rfm_strict(spark, tables))
+    # the report stores the customer totals, and reads the lines nowhere else
+    plan = _physical(rfm.customer_totals(reports._strict(spark, tables)))
     assert "ReadSchema: struct<invoice_no:string,quantity:bigint,invoice_ts:timestamp_ntz,unit_price:double,customer_id:bigint>" in plan
 
 
