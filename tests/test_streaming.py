@@ -99,3 +99,25 @@ def test_dedup_stream_survives_a_restart(spark, tables):
     jobs.start_dedup_lines(read_landing(spark, f"{base}/landing", INVOICE_LINES_SCHEMA), sink, f"{base}/ck").awaitTermination()
     # every line once, with its first arrival, across the stop and restart
     compare(sink.read(spark), jobs.DEDUP_LINES_SQL, tables)
+
+
+def test_seen_lines_are_kept_in_the_sink_and_not_in_memory(spark):
+    from tillroll.streaming.sinks import BatchPartitionedTable
+
+    base = scratch_path(spark, "test-dedup-state")
+    sink = BatchPartitionedTable(f"{base}/sink")
+
+    def arrive(*lines):
+        """Lines made up for this test (invoice, day of sale, price, day of arrival) land and are taken in."""
+        sold, received = dt.datetime(2011, 3, 1, 10), dt.datetime(2011, 3, 1, 12, tzinfo=dt.timezone.utc)
+        rows = [(i, "A1", None, 2, sold + dt.timedelta(days=s), price, None, "France", received + dt.timedelta(days=r)) for i, s, price, r in lines]
+        spark.createDataFrame(rows, INVOICE_LINES_SCHEMA).write.mode("append").parquet(f"{base}/landing")
+        query = jobs.start_dedup_lines(read_landing(spark, f"{base}/landing", INVOICE_LINES_SCHEMA), sink, f"{base}/checkpoint")
+        query.awaitTermination()
+        assert [p["stateOperators"] for p in query.recentProgress if p["numInputRows"]] == [[]]
+        return sorted((r["invoice_no"], r["received_at"].day) for r in sink.read(spark).collect())
+
+    nan = float("nan")
+    assert arrive(("1", 0, 1.0, 1), ("1", 0, 1.0, 0), ("2", 5, nan, 5), ("3", 9, None, 9)) == [("1", 1), ("2", 6), ("3", 10)]
+    assert arrive(("2", 5, nan, 15), ("3", 9, None, 15), ("4", 15, 1.0, 15)) == [("1", 1), ("2", 6), ("3", 10), ("4", 16)]
+    assert arrive(("1", 0, 1.0, 20), ("1", 0, 2.0, 20), ("4", 15, 1.0, 20)) == [("1", 1), ("1", 21), ("2", 6), ("3", 10), ("4", 16)]

@@ -128,18 +128,22 @@ def customer_orders(lines: DataFrame) -> DataFrame:
     return pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("frequency"))
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Per line (all columns but received_at), the earliest arrival and the batch times it was seen.
+def first_arrivals(lines: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """Each line (all columns but received_at) that ``seen`` does not hold, with its earliest arrival.
 
-    ``current_timestamp()`` is the micro-batch time in a stream, so a key whose
-    first and last batch times are equal appeared for the first time in the
-    current batch.
+    A repeated line has the same sale time, so of the lines seen only those
+    sold on the same days as ``lines`` are compared. The days are a short list.
     """
-    return (
-        stream.withColumn("_seen", F.current_timestamp())
-        .groupBy(*LINE_KEY)
-        .agg(F.min("received_at").alias("received_at"), F.min("_seen").alias("_first"), F.max("_seen").alias("_last"))
-    )
+    arrivals = lines.select(*LINE_COLUMNS, F.lit(False).alias("_seen"))
+    if seen is not None:
+        day = F.to_date("invoice_ts")
+        days = sorted((r["day"] for r in lines.select(day.alias("day")).distinct().collect()), key=str)
+        if days and None not in days:
+            # the first condition lets whole files of older lines be skipped
+            seen = seen.where(F.col("invoice_ts") >= F.lit(days[0]).cast("timestamp_ntz")).where(day.isin(days))
+        arrivals = arrivals.unionByName(seen.select(*LINE_COLUMNS, F.lit(True).alias("_seen")))
+    found = arrivals.groupBy(*LINE_KEY).agg(F.min("received_at").alias("received_at"), F.max("_seen").alias("_seen"))
+    return found.where(~F.col("_seen")).select(*LINE_COLUMNS)
 
 
 # ---------------------------------------------------------------- queries
@@ -214,15 +218,17 @@ def start_customer_totals(stream: DataFrame, spend: UpdateLog, orders: UpdateLog
 
 
 def start_dedup_lines(stream: DataFrame, sink: BatchPartitionedTable, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Append each line's first arrival once; repeats and re-sent copies are dropped."""
+    """Append each line's first arrival once; repeats and re-sent copies are dropped.
+
+    The lines seen so far are those in the sink.
+    """
 
     def write(df: DataFrame, batch_id: int) -> None:
-        new = df.where(F.col("_first") == F.col("_last")).select(*LINE_COLUMNS)
-        sink.write(new, batch_id)
+        sink.write(first_arrivals(df, sink.before(df.sparkSession, batch_id)), batch_id)
 
     return (
-        first_arrivals(stream).writeStream.outputMode("update").foreachBatch(write)
-        .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
+        stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or AVAILABLE_NOW)).start()
     )
 
 

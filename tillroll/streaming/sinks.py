@@ -1,8 +1,12 @@
 """Idempotent table sinks for ``foreachBatch``.
 
-A micro-batch can run again after a failure with the same batch id. Both
+A micro-batch can run again after a failure with the same batch id. All
 sinks key their output by that id and overwrite it, so a replayed batch
 replaces its earlier attempt and nothing is counted twice.
+
+A job can also keep its state in its sink: ``before`` gives what the batches
+before a given one wrote, which a replayed batch finds unchanged. Such state
+lies in files, so it needs no memory between batches, however large it is.
 """
 
 from __future__ import annotations
@@ -38,6 +42,10 @@ class BatchPartitionedTable:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path).drop("batch")
 
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """Rows of the batches before ``batch_id``; None for the first batch."""
+        return spark.read.parquet(self.path).where(F.col("batch") < batch_id).drop("batch") if batch_id else None
+
 
 class UpdateLog:
     """Keyed rows written in update mode: each batch appends only its changed rows.
@@ -55,7 +63,13 @@ class UpdateLog:
         df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id:012d}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.parquet(self.path)
+        return self._newest(spark.read.parquet(self.path))
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """The rows as they were before ``batch_id``; None for the first batch."""
+        return self._newest(spark.read.parquet(self.path).where(F.col("batch") < batch_id)) if batch_id else None
+
+    def _newest(self, log: DataFrame) -> DataFrame:
         cols = [c for c in log.columns if c not in (self.key, "batch")]
         newest = log.groupBy(self.key).agg(F.max_by(F.struct(*cols), "batch").alias("_row"))
         return newest.select(self.key, *[F.col(f"_row.{c}").alias(c) for c in cols])
