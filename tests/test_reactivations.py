@@ -37,3 +37,16 @@ def test_late_lines_split_reported_silences_after_a_restart(spark):
     assert arrive((1, 100)) == {(1, 100, 400, 300), (1, 400, 600, 200), other}
     assert arrive((1, 250), (1, 500)) == {other}  # every silence is now short
     assert arrive((1, 1000), (1, 250)) == {(1, 600, 1000, 400), other}
+
+
+def test_customers_are_kept_in_the_sink_and_not_in_memory(spark):
+    base, rows = scratch_path(spark, "test-reactivations-state"), []
+    for c in range(50):  # purchases made up for this test
+        for day in (0, 200):
+            rows.append(("1", "A", None, 1, dt.datetime(2020, 1, 1) + dt.timedelta(days=day), 1.0, c, None, dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)))
+    spark.createDataFrame(rows, INVOICE_LINES_SCHEMA).write.parquet(f"{base}/landing")
+    sink = UpdateLog(f"{base}/runs", "customer_id")
+    query = start_reactivations(read_landing(spark, f"{base}/landing", INVOICE_LINES_SCHEMA), sink, f"{base}/checkpoint")
+    query.awaitTermination()
+    assert [p["stateOperators"] for p in query.recentProgress if p["numInputRows"]] == [[]]
+    assert reactivations(sink.read(spark)).count() == 50

@@ -1,82 +1,63 @@
 """Churned customers who buy again, reported while lines stream in.
 
-A customer's purchase times fall into runs: stretches without a silence longer
-than the churn rule allows. Each silence between two runs is a return. Only
-the ends of the runs are kept as state, a few numbers for each customer
-however much they buy. A late line can lengthen a run or join two, so the
-customer's returns are written anew and replace those reported before.
+Time is divided into stretches as long as the churn rule's silence. Purchases
+within one stretch are too close for a return between them, so only the first
+and the last one of each stretch are kept, a few numbers for each customer
+however much they buy. A late line can move these ends or fall into a stretch
+of its own, so the customer's row is written anew and replaces the one before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillroll.functions.columns import CHURN_DAYS, MICROS_PER_DAY, ntz_epoch_micros
 from tillroll.session import scratch_path
 from tillroll.streaming.jobs import AVAILABLE_NOW, replay_lines, strict_lines
 from tillroll.streaming.sinks import UpdateLog
 
-Runs = list[tuple[int, int]]
-
-
-def joined_runs(runs: Runs, days: int = CHURN_DAYS) -> Runs:
-    """Join runs (first and last time, in microseconds) that are at most ``days`` whole days apart."""
-    out: Runs = []
-    for first, last in sorted(runs):
-        if out and first - out[-1][1] < (days + 1) * MICROS_PER_DAY:
-            out[-1] = (out[-1][0], max(out[-1][1], last))
-        else:
-            out.append((first, last))
-    return out
-
 
-def purchase_runs(lines: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
-    """Runs of each customer within each portion of lines, so that a busy customer sends few rows to the state."""
+def purchase_ends(lines: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
+    """First and last purchase, in microseconds, of each customer in each stretch of ``days`` + 1 calendar days."""
+    day = F.unix_date(F.to_date("invoice_ts")).cast("long")
+    stretch = (day - F.pmod(day, F.lit(days + 1))) * F.lit(MICROS_PER_DAY)
+    ends = lines.groupBy("customer_id", stretch.alias("stretch")).agg(F.min("invoice_ts").alias("first"), F.max("invoice_ts").alias("last"))
+    return ends.select("customer_id", "stretch", ntz_epoch_micros("first").alias("first"), ntz_epoch_micros("last").alias("last"))
 
-    def shorten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [(c, *run) for c, at in batch.groupby("customer_id")["at"] for run in joined_runs([(int(t), int(t)) for t in at.unique()], days)]
-            yield pd.DataFrame(rows, columns=["customer_id", "first", "last"], dtype="int64")
 
-    return lines.select("customer_id", ntz_epoch_micros("invoice_ts").alias("at")).mapInPandas(shorten, "customer_id long, first long, last long")
+def customer_ends(ends: DataFrame, known: DataFrame | None = None, days: int = CHURN_DAYS) -> DataFrame:
+    """All ends of each customer in ``ends``, in order of time, with those ``known`` from before."""
+    ends = ends.withColumn("new", F.lit(True))
+    if known is not None:
+        end = F.explode(F.arrays_zip(F.col("firsts").alias("first"), F.col("lasts").alias("last"))).alias("end")
+        stretch = F.col("end.first") - F.pmod("end.first", F.lit((days + 1) * MICROS_PER_DAY))
+        ends = ends.unionByName(known.select("customer_id", end).select("customer_id", stretch.alias("stretch"), "end.first", "end.last", F.lit(False).alias("new")))
+    merged = ends.groupBy("customer_id", "stretch").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("new").alias("new"))
+    found = merged.groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("ends"), F.max("new").alias("new"))
+    return found.where("new").select("customer_id", F.col("ends.first").alias("firsts"), F.col("ends.last").alias("lasts"))
 
 
-def customer_runs(runs: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
-    """All runs of each customer with new purchases, from state that outlives the micro-batch."""
-
-    def merge(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = list(zip(*state.get)) if state.exists else []
-        for part in parts:
-            known = joined_runs(known + list(zip(part["first"].tolist(), part["last"].tolist())), days)
-        firsts, lasts = map(list, zip(*known))
-        state.update((firsts, lasts))
-        yield pd.DataFrame({"customer_id": [key[0]], "firsts": [firsts], "lasts": [lasts]})
-
-    state = "firsts array<long>, lasts array<long>"
-    return runs.groupBy("customer_id").applyInPandasWithState(merge, f"customer_id long, {state}", state, "update", GroupStateTimeout.NoTimeout)
+def start_reactivations(stream: DataFrame, sink: UpdateLog, checkpoint: str, days: int = CHURN_DAYS, trigger=None) -> StreamingQuery:
+    """Keep the purchase ends of all customers current in ``sink``; each batch writes only those of customers with new lines."""
 
+    def write(df: DataFrame, batch_id: int) -> None:
+        sink.write(customer_ends(purchase_ends(df, days), sink.before(df.sparkSession, batch_id), days), batch_id)
 
-def start_reactivations(stream: DataFrame, sink: UpdateLog, checkpoint: str, days: int = CHURN_DAYS, trigger=None) -> StreamingQuery:
-    """Keep the runs of all customers current in ``sink``; each batch writes only those of customers with new lines."""
     return (
-        customer_runs(purchase_runs(strict_lines(stream), days), days).writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: sink.write(df, batch_id))
-        .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
+        strict_lines(stream).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or AVAILABLE_NOW)).start()
     )
 
 
-def reactivations(runs: DataFrame) -> DataFrame:
-    """One row for each silence between two runs: the purchases before and after it, and its whole days."""
+def reactivations(ends: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
+    """One row for each silence of more than ``days`` whole days: the purchases before and after it, and its length."""
     time = lambda micros: F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz"))
-    gaps = runs.select("customer_id", F.explode(F.arrays_zip(F.slice("lasts", 1, F.size("lasts") - 1).alias("before"), F.slice("firsts", 2, F.size("firsts")).alias("after"))).alias("gap"))
+    gaps = ends.select("customer_id", F.explode(F.arrays_zip(F.slice("lasts", 1, F.size("lasts") - 1).alias("before"), F.slice("firsts", 2, F.size("firsts")).alias("after"))).alias("gap"))
     before, after = F.col("gap.before"), F.col("gap.after")
-    return gaps.select("customer_id", time(before).alias("last_purchase"), time(after).alias("returned_at"), F.floor((after - before) / MICROS_PER_DAY).alias("gap_days"))
+    silences = gaps.select("customer_id", time(before).alias("last_purchase"), time(after).alias("returned_at"), F.floor((after - before) / MICROS_PER_DAY).alias("gap_days"))
+    return silences.where(F.col("gap_days") > days)
 
 
 def stream_reactivations(spark: SparkSession, tables_dir: str) -> DataFrame:
