@@ -151,6 +151,16 @@ def test_exported_texts_read_back_unchanged(spark):
     assert [r["description"] for r in csv_io.read_export(spark, out, df.schema).orderBy("customer_id").collect()] == texts
 
 
+def test_exported_lines_are_compressed_in_files_of_limited_length(spark, monkeypatch):
+    monkeypatch.setattr(csv_io, "LINES_PER_FILE", 400)
+    df = spark.range(1000).selectExpr("id as customer_id", "'two\nlines' as description").coalesce(1)
+    out = tempfile.mkdtemp(prefix="tillroll-export-") + "/lines"
+    csv_io.export_transactions(df, out, csv_io.VALUE_HEADERS)
+    files = [f for f in os.listdir(out) if f.startswith("part-")]
+    assert len(files) == 3 and sum(os.path.getsize(f"{out}/{f}") for f in files) < 6000  # 15 bytes or more a line as plain text
+    assert sorted(csv_io.read_export(spark, out, df.schema).collect()) == sorted(df.collect())
+
+
 def test_salted_join_equals_plain_join(spark):
     facts = spark.range(0, 20000).select(
         F.when(F.col("id") % 3 == 0, F.lit(99001)).otherwise(F.col("id") % 50).alias("customer_id"),

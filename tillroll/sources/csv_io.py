@@ -1,7 +1,9 @@
 """CSV reading and dashboard exports.
 
-Exports are UTF-8 CSV with a header, written by every task in parallel (one
-file per partition). A job run writes into a fresh folder
+Exports are UTF-8 CSV with a header, written by every task in parallel. Line
+tables are compressed with gzip, since their text repeats much, and no file has
+more than ``LINES_PER_FILE`` lines: a file with quoted line breaks is read by
+one task. A job run writes into a fresh folder
 ``run=<UTC time>-<id>`` under its output folder and never deletes anything:
 the newest run is the current output (``latest_run``), which replaces the
 earlier ones for readers. Spark's CSV writer needs
@@ -58,6 +60,8 @@ FRACTION_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+LINES_PER_FILE = 250_000
+
 
 def _renamed(df: DataFrame, headers: dict[str, str] | None) -> DataFrame:
     if not headers:
@@ -65,10 +69,12 @@ def _renamed(df: DataFrame, headers: dict[str, str] | None) -> DataFrame:
     return df.select(*[F.col(c).alias(headers.get(c, c)) for c in df.columns])
 
 
-def _write_csv(df: DataFrame, path: str, headers: dict[str, str] | None) -> None:
+def _write_csv(df: DataFrame, path: str, headers: dict[str, str] | None, compression: str = "none") -> None:
     (
         _renamed(df, headers).write.mode("errorifexists")
         .option("header", True)
+        .option("compression", compression)
+        .option("maxRecordsPerFile", LINES_PER_FILE)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -106,8 +112,8 @@ def export_customers(cust: DataFrame, path: str, headers: dict[str, str] | None
 
 
 def export_transactions(tx: DataFrame, path: str, headers: dict[str, str] | None = None) -> None:
-    """Write labelled lines as CSV with a header into a new folder (fails if it exists)."""
-    _write_csv(tx, path, headers)
+    """Write labelled lines as gzip-compressed CSV with a header into a new folder (fails if it exists)."""
+    _write_csv(tx, path, headers, compression="gzip")
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
