@@ -2,9 +2,11 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from tillroll.llm import words
 from tillroll.llm.packing import best_fit, pack_documents, pack_lengths
 from tillroll.llm.words import WordTokens
 
@@ -101,3 +103,13 @@ def test_documents_are_whole_and_sequences_full(spark):
         assert end <= 64
     assert len(places) <= -(-sum(r["length"] for r in found) // 64) + 1
     assert pack_documents(docs.limit(0), TOKENIZER).count() == 0
+
+
+def test_words_are_encoded_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(words, "WORDS", 100)
+    encoder, sizes = WordTokens(TOKENIZER), []
+    monkeypatch.setattr(encoder, "_usual", lambda part, encode=encoder._usual: sizes.append(len(part)) or encode(part))
+    texts = [" ".join(f"word{k % 700} {k}" for k in range(n)) for n in (1000, 0, 50)] + ["\u4e2d\u6587 caf\u00e9"]  # made up for this test
+    expected = [np.array(e.ids, "<u4").tobytes() for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert encoder.encode(pa.array(texts)) == expected
+    assert max(sizes) == 100 and sum(sizes) > 1700

@@ -29,8 +29,8 @@ Fillings = list[tuple[int, list[int]]]
 
 #: Token ids that a task holds before it packs what it has.
 HELD_TOKENS = 1_000_000
-#: Bytes of texts that are tokenised together; the more, the fewer words are encoded again.
-TEXT_BYTES = 8 << 20
+#: Bytes of texts that are tokenised together. More would save encoding some words again, but takes twenty times as much memory.
+TEXT_BYTES = 2 << 20
 #: Pieces, of up to a whole sequence each, that a task returns at a time.
 PIECES = 250
 #: Fillings tried beside each largest piece, and steps of the whole search.

@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 
 #: Words that a task remembers. Twice as many can be held for a while.
 REMEMBERED = 150_000
+#: Distinct words that are encoded at a time. Cutting them up takes many times their own memory.
+WORDS = 20_000
 #: Characters on whose classes and lower case all Unicode versions agree, all of them in composed form.
 USUAL = "!-~¡-¬®-įı-ɏ"
 
@@ -113,17 +115,19 @@ class WordTokens:
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each of ``texts`` as little-endian unsigned 32-bit numbers; none for a null."""
         split = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
-        coded = split.flatten().dictionary_encode()
+        coded, lengths = split.flatten().dictionary_encode(), pc.list_value_length(split).to_numpy()
+        del split  # as large as the texts
         words = coded.dictionary
         if not len(words):
             return [b""] * len(texts)
         odd = pc.or_(pc.invert(pc.match_substring_regex(words, f"^[{USUAL}]*$")), pc.match_substring_regex(words, self.special))
-        ids = self._usual(pc.if_else(odd, pa.scalar("", pa.large_string()), words))
+        usual = pc.if_else(odd, pa.scalar("", pa.large_string()), words)
+        ids = pa.concat_arrays([self._usual(usual.slice(k, WORDS)) for k in range(0, len(usual), WORDS)])
         if pc.any(odd).as_py():
             found = self.tokenizer.encode_batch(words.filter(odd).to_pylist(), add_special_tokens=False)
             ids = pc.replace_with_mask(ids, odd, pa.array([np.array(f.ids, "<u4").tobytes() for f in found], pa.large_binary()))
         data, starts = flat(ids.take(coded.indices))
-        ends = starts[np.cumsum(pc.list_value_length(split).to_numpy())].tolist()
+        ends = starts[np.cumsum(lengths)].tolist()
         return [data[a:b].to_pybytes() for a, b in zip([0, *ends], ends)]
 
 
