@@ -1,6 +1,7 @@
 """Job runs that write files, the incremental refresh, the churn model and plan shapes."""
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -114,6 +115,18 @@ def test_job_plans_stay_in_the_jvm(spark, tables):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+@pytest.mark.parametrize("job", [jobs.value_job, jobs.scoring_job])
+def test_lines_are_shuffled_without_their_sales(spark, tables, job):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many customers
+    try:
+        plan = _physical(job(read_invoice_lines(spark, tables))[1])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = [columns for columns in re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan) if "description" in columns]
+    assert shuffled and not any("sales" in columns for columns in shuffled)
+
+
 def test_sales_by_label_does_not_read_descriptions(spark, tables):
     # the report stores this step before it joins any label, and reads the lines nowhere else
     plan = _physical(kpis.orders_by_month(reports._dashboard_lines(spark, tables)))

@@ -19,6 +19,7 @@ nothing is deleted) and report line counts before and after cleaning.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,12 +60,22 @@ def value_customers(clean: DataFrame) -> DataFrame:
     return labels.with_segment(cust)
 
 
+def _labelled_lines(clean: DataFrame, cust: DataFrame, attach: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Clean lines with their customers' labels from ``attach``.
+
+    The join shuffles every line. Sales follow from quantity and price, so they
+    are left out of it and worked out again afterwards.
+    """
+    lines = cleaning.with_sales(attach(clean.drop("sales"), cust))
+    return lines.select(*clean.columns, *[c for c in lines.columns if c not in clean.columns])
+
+
 def value_job(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Lenient value job: (customers, labelled lines)."""
     clean = cleaning.clean_lenient(raw)
     # the labelled customers feed both outputs: compute them once
     cust = materialize(value_customers(clean))
-    lines = attach_segment(clean, cust)
+    lines = _labelled_lines(clean, cust, attach_segment)
     return cust.select(*VALUE_CUSTOMER_COLUMNS), lines
 
 
@@ -92,7 +103,7 @@ def scoring_job(raw: DataFrame, duplicates: str = "raise") -> tuple[DataFrame, D
     # the scored customers feed both outputs: compute them once (this also
     # fails here, before any output, when quintile edges repeat)
     cust = materialize(scoring_customers(clean, duplicates))
-    lines = attach_status(clean, cust)
+    lines = _labelled_lines(clean, cust, attach_status)
     return cust.select(*SCORING_CUSTOMER_COLUMNS), lines
 
 
