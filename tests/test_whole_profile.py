@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.plans import jobs
 from tillroll.plans.jobs import run_raw_file_job
 from tillroll.plans.reports import profile_job
 from tillroll.session import scratch_path
@@ -32,3 +33,18 @@ def test_job_from_a_raw_file_keeps_unknown_columns(spark):
     spark.createDataFrame([(f"{header}\n{rows[0].replace('2011-01-01', 'soon')}",)], "value string").write.text(f"{base}/bad")
     with pytest.raises(Exception, match="(?i)soon|date|cannot be parsed|cast"):
         run_raw_file_job(spark, f"{base}/bad", f"{base}/out")
+
+
+@pytest.mark.parametrize("customers", [7, 0])
+def test_job_from_a_raw_file_counts_its_lines_and_stores_no_copy_of_them(spark, monkeypatch, caplog, customers):
+    base = scratch_path(spark, "test-raw-file-counts")
+    # made-up invoices: two sales of each customer, one return and one line without a customer
+    sales = [f"A{k}{j},{k},2011-{k:02d}-01 10:00:00,1.5,{k}" for k in range(1, customers + 1) for j in range(2)]
+    rows = ["InvoiceNo,Quantity,InvoiceDate,UnitPrice,CustomerID", *sales, "C1,-1,2011-01-01 10:00:00,1.5,1", "B1,1,2011-01-01 10:00:00,1.5,NA"]
+    spark.createDataFrame([("\n".join(rows),)], "value string").coalesce(1).write.text(f"{base}/in")
+    stored, store = [], jobs.materialize
+    monkeypatch.setattr(jobs, "materialize", lambda df: stored.append(df.columns) or store(df))
+    with caplog.at_level("INFO", logger=jobs.log.name):
+        assert run_raw_file_job(spark, f"{base}/in", f"{base}/out").count() == len(sales)
+    assert f"{len(sales) + 2} raw lines, {len(sales)} clean lines, {customers} customers" in caplog.text
+    assert stored and not any("invoice_no" in columns for columns in stored)

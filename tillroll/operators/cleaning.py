@@ -75,16 +75,21 @@ def clean(tx: DataFrame, strict: bool) -> DataFrame:
     return clean_strict(tx) if strict else clean_lenient(tx)
 
 
-def cleaning_counts(tx: DataFrame) -> DataFrame:
-    """Row counts before and after each rule, in one pass over the raw lines."""
-    return tx.agg(
+def rule_counts() -> list[Column]:
+    """Row counts before and after each rule, as aggregates over the raw lines."""
+    return [
         F.count(F.lit(1)).alias("raw_lines"),
         F.count_if(~known_customer()).alias("missing_customer"),
         F.count_if(F.col("quantity") <= 0).alias("non_positive_quantity"),
         F.count_if(~positive_price()).alias("bad_price"),
         F.count_if(lenient_rule()).alias("lenient_lines"),
         F.count_if(strict_rule()).alias("strict_lines"),
-    )
+    ]
+
+
+def cleaning_counts(tx: DataFrame) -> DataFrame:
+    """Row counts before and after each rule, in one pass over the raw lines."""
+    return tx.agg(*rule_counts())
 
 
 # DuckDB SQL stating the counts, over a view named invoice_lines.

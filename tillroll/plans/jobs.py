@@ -22,7 +22,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 
 from tillroll.functions.columns import shift_calendar
 from tillroll.operators import cleaning, labels, rfm
@@ -116,9 +116,8 @@ class JobReport:
     lines_path: str
 
 
-def _run(spark: SparkSession, raw: DataFrame, customers: DataFrame, lines: DataFrame, strict: bool,
+def _run(counts: Row | dict[str, int], customers: DataFrame, lines: DataFrame, strict: bool,
          out_dir: str, headers: dict[str, str]) -> JobReport:
-    counts = cleaning.cleaning_counts(raw).first()
     run = csv_io.new_run_folder(out_dir)
     cust_path = f"{run}/customers"
     lines_path = f"{run}/lines"
@@ -147,14 +146,14 @@ def run_value_job(spark: SparkSession, tables_dir: str, out_dir: str) -> JobRepo
     """Run the value job over ``tables_dir``; write customers and lines as CSV in a new run folder of ``out_dir``."""
     raw = read_invoice_lines(spark, tables_dir)
     cust, lines = value_job(raw)
-    return _run(spark, raw, cust, lines, False, out_dir, csv_io.VALUE_HEADERS)
+    return _run(cleaning.cleaning_counts(raw).first(), cust, lines, False, out_dir, csv_io.VALUE_HEADERS)
 
 
 def run_scoring_job(spark: SparkSession, tables_dir: str, out_dir: str) -> JobReport:
     """Run the scoring job over ``tables_dir``; write customers and lines as CSV in a new run folder of ``out_dir``."""
     raw = read_invoice_lines(spark, tables_dir)
     cust, lines = scoring_job(raw)
-    return _run(spark, raw, cust, lines, True, out_dir, csv_io.SCORING_HEADERS)
+    return _run(cleaning.cleaning_counts(raw).first(), cust, lines, True, out_dir, csv_io.SCORING_HEADERS)
 
 
 def run_raw_file_job(spark: SparkSession, csv_path: str, out_dir: str, multiline: bool = False) -> DataFrame:
@@ -164,11 +163,16 @@ def run_raw_file_job(spark: SparkSession, csv_path: str, out_dir: str, multiline
     does not know stay in the lines. An unreadable date, a missing column that
     the job needs or repeated quintile edges fail it before anything is
     written. ``multiline`` allows line breaks inside quoted fields, for which
-    each file is read by one task. The file is parsed once.
+    each file is read by one task. The file is read twice, for the customers
+    and for their lines, rather than stored again in between; the first reading
+    checks and counts every line.
     """
-    raw = materialize(csv_io.read_transactions_csv(spark, csv_path, multiline=multiline))
+    counts = Observation()
+    raw = csv_io.read_transactions_csv(spark, csv_path, multiline=multiline).observe(counts, *cleaning.rule_counts())
     cust, lines = scoring_job(raw)
-    report = _run(spark, raw, cust, lines, True, out_dir, csv_io.SCORING_HEADERS)
+    # Spark reports no counts from a plan that it found to give no rows
+    counted = cleaning.cleaning_counts(raw).first() if cust.isEmpty() else counts.get
+    report = _run(counted, cust, lines, True, out_dir, csv_io.SCORING_HEADERS)
     log.info("%s: %d raw lines, %d clean lines, %d customers", report.lines_path, report.raw_lines, report.clean_lines, report.customers)
     return csv_io.read_export(spark, report.lines_path, lines.schema)
 

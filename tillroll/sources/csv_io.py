@@ -151,7 +151,7 @@ def _readers() -> dict[str, Callable[[Column], Column]]:
     whole = lambda pattern, kind: lambda c: F.when(c.rlike(pattern), c.try_cast(kind))
     return {
         "quantity": parse_quantity,
-        "invoice_date": lambda c: F.coalesce(parse_invoice_ts(c), whole(FRACTION_DATE, "timestamp_ntz")(c)),
+        "invoice_date": lambda c: F.coalesce(whole(FRACTION_DATE, "timestamp_ntz")(c), parse_invoice_ts(c)),
         "unit_price": lambda c: whole(NUMBER, "double")(F.trim(c)),
         "customer_id": parse_customer_id,
     }
